@@ -74,3 +74,15 @@ def valid_number(c: ColumnLike) -> Column:
     """True when a double is present and not NaN."""
     c = _col(c)
     return c.isNotNull() & ~F.isnan(c)
+
+
+def utc_text(ts: ColumnLike) -> Column:
+    """A timestamp as 'yyyy-MM-dd HH:mm:ss' in UTC, whatever the session zone."""
+    e = epoch_s(ts)
+    day = F.date_from_unix_date(F.floor(e / F.lit(86400)).cast("int"))
+    sec = F.pmod(e, F.lit(86400))
+    return F.format_string(
+        "%s %02d:%02d:%02d", day.cast("string"),
+        F.floor(sec / 3600).cast("int"), F.floor(F.pmod(sec, F.lit(3600)) / 60).cast("int"),
+        F.pmod(sec, F.lit(60)).cast("int"),
+    )

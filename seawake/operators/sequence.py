@@ -62,3 +62,39 @@ def with_previous(
         .where(F.col(_KIND) == 1)
         .drop(_KIND, _SLICE)
     )
+
+
+def running_count(
+    df: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    flag: str,
+    out: str,
+    slice_seconds: int,
+) -> DataFrame:
+    """Add `out`: the number of rows with `flag` true at or before each row, per key.
+
+    Rows tied in `order` count as one step (a RANGE frame), so ties always get
+    the same number whatever their physical order. The count runs across time
+    slices: each slice adds the flagged totals of the key's earlier slices,
+    taken from a per-slice summary and joined back on (key, slice); the big
+    side keeps the partitioning of the window, only the summary moves.
+    """
+    key, order = list(key), list(order)
+    sliced = df.withColumn(_SLICE, F.floor(epoch_s(order[0]) / F.lit(slice_seconds)).cast("long"))
+    ones = F.col(flag).cast("long")
+    local = sliced.withColumn(
+        "_local",
+        F.sum(ones).over(
+            Window.partitionBy(*key, _SLICE).orderBy(*order)
+            .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        ),
+    )
+    totals = sliced.groupBy(*key, _SLICE).agg(F.sum(ones).alias("_n"))
+    before = Window.partitionBy(*key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*key, _SLICE, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (
+        local.join(offsets, [*key, _SLICE])
+        .withColumn(out, F.col("_offset") + F.col("_local"))
+        .drop("_offset", "_local", _SLICE)
+    )
