@@ -6,8 +6,9 @@ make way, and they are at most max_dist_m apart. Instead of comparing all
 pings of a minute, pings are keyed by a grid cell small enough that any two
 pings within the distance limit lie in the same or adjacent cells
 (EncounterRules.search_grid). Each ping is joined with the pings of its own
-cell and of four neighbours (half of the 3x3 neighbourhood); the other four
-neighbour relations are the same pairs seen from the other side. The join is
+cell and of four neighbours (half of the 3x3 neighbourhood, see
+neighbour_offsets); the other four neighbour relations are the same pairs
+seen from the other side. The join is
 an equi-join on (bucket, cell) with a residual, so it plans as a sort-merge
 join and never as a Cartesian product.
 """
@@ -21,59 +22,83 @@ from seawake.config import EARTH_RADIUS_M, EncounterRules
 from seawake.functions.geo import course_difference, grid_index, haversine, time_bucket, utc_day
 from seawake.schema import ENCOUNTER_COLUMNS, EVENT_COLUMNS
 
-# Own cell plus the four "forward" neighbours: every unordered pair of
-# adjacent cells is reached exactly once from one of its two members.
-HALF_NEIGHBOURHOOD = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
-
 _PAIR_SIDE = ("mmsi", "ts", "lat", "lon", "sog", "cog", "name")
+_CANDIDATE_COLUMNS = {f"{c}_{i}" for c in _PAIR_SIDE for i in (1, 2)} | {"time_bucket", "course_diff", "dist_m"}
 
 
-def pair_candidates(pings: DataFrame, rules: EncounterRules) -> DataFrame:
-    """Ping pairs of two ships in the same bucket and in the same or adjacent cells.
+def neighbour_offsets(time_reach: int) -> list[tuple[int, int, int]]:
+    """(dt, dy, dx) offsets searched from each ping: its own key plus half of the rest.
 
-    Only pings that can pass the one-sided pair rules (SOG at least the
-    minimum, a course present) take part. Exact copies of a ping, which give
-    identical pairs, are collapsed first. Output columns: time_bucket and
-    mmsi, ts, lat, lon, sog, cog, name suffixed _1 and _2, with mmsi_1 < mmsi_2.
+    With time_reach 0 only the 3x3 cells of the same bucket are neighbours;
+    with 1 the adjacent buckets are too (3x3x3). Of every pair of opposite
+    offsets only the lexicographically positive one is kept, so each
+    unordered pair of keys is visited exactly once.
+    """
+    full = [
+        (dt, dy, dx)
+        for dt in range(-time_reach, time_reach + 1)
+        for dy in (-1, 0, 1)
+        for dx in (-1, 0, 1)
+    ]
+    return [o for o in full if o >= (0, 0, 0)]
+
+
+def pair_candidates(pings: DataFrame, rules: EncounterRules, time_reach: int = 0,
+                    partition_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Ping pairs of two ships in neighbouring (bucket, cell) keys.
+
+    time_reach 0 pairs pings of the same bucket only; 1 also pairs adjacent
+    buckets (for a sliding time rule checked afterwards). Only pings that can
+    pass the one-sided pair rules (SOG at least the minimum, a course present)
+    take part, and exact copies of a ping, which give identical pairs, are
+    collapsed first. Output: time_bucket (of the first ping) and mmsi, ts,
+    lat, lon, sog, cog, name suffixed _1 and _2, with mmsi_1 < mmsi_2.
+    `partition_cols` (for example an area id) are extra key columns: only
+    pings with equal values pair, and the values are carried to the output.
     """
     cell_h, cell_w = rules.search_grid()
-    key = ["time_bucket", "cy", "cx"]
+    parts = list(partition_cols)
+    key = [*parts, "time_bucket", "cy", "cx"]
     # Hash-partition once by the join key; collapsing copies then needs no
     # shuffle of its own, and the join reuses this partitioning on its left side.
     side = (
         pings.where((F.col("sog") >= F.lit(float(rules.min_sog_kn))) & F.col("cog").isNotNull())
-        .select(*_PAIR_SIDE)
+        .select(*parts, *_PAIR_SIDE)
         .withColumn("time_bucket", time_bucket("ts", rules.bucket_seconds))
         .withColumn("cy", grid_index("lat", cell_h))
         .withColumn("cx", grid_index("lon", cell_w))
         .repartition(*key)
         .dropDuplicates(key + list(_PAIR_SIDE))
     )
-    left = side.select("time_bucket", "cy", "cx", *[F.col(c).alias(c + "_l") for c in _PAIR_SIDE])
-    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy, dx in HALF_NEIGHBOURHOOD])
+    left = side.select(*key, *[F.col(c).alias(c + "_l") for c in _PAIR_SIDE])
+    offsets = F.array(*[
+        F.struct(F.lit(dt).alias("dt"), F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
+        for dt, dy, dx in neighbour_offsets(time_reach)
+    ])
     right = (
         side.select("*", F.inline(offsets))
         .select(
-            "time_bucket",
+            *parts,
+            (F.col("time_bucket") + F.col("dt")).alias("time_bucket"),
             (F.col("cy") + F.col("dy")).alias("cy"),
             (F.col("cx") + F.col("dx")).alias("cx"),
-            ((F.col("dy") == 0) & (F.col("dx") == 0)).alias("same_cell"),
+            ((F.col("dt") == 0) & (F.col("dy") == 0) & (F.col("dx") == 0)).alias("same_key"),
             *[F.col(c).alias(c + "_r") for c in _PAIR_SIDE],
         )
     )
-    joined = left.join(right, ["time_bucket", "cy", "cx"]).where(
-        F.when(F.col("same_cell"), F.col("mmsi_l") < F.col("mmsi_r"))
+    joined = left.join(right, key).where(
+        F.when(F.col("same_key"), F.col("mmsi_l") < F.col("mmsi_r"))
         .otherwise(F.col("mmsi_l") != F.col("mmsi_r"))
     )
     first_is_left = F.col("mmsi_l") < F.col("mmsi_r")
     return joined.select(
-        "time_bucket",
+        *parts,
         *[F.when(first_is_left, F.col(c + "_l")).otherwise(F.col(c + "_r")).alias(c + "_1") for c in _PAIR_SIDE],
         *[F.when(first_is_left, F.col(c + "_r")).otherwise(F.col(c + "_l")).alias(c + "_2") for c in _PAIR_SIDE],
-    )
+    ).withColumn("time_bucket", time_bucket("ts_1", rules.bucket_seconds))
 
 
-def _pair_rules(candidates: DataFrame, rules: EncounterRules) -> DataFrame:
+def pair_rules(candidates: DataFrame, rules: EncounterRules) -> DataFrame:
     """Course, speed and distance rules, and the encounter columns."""
     return (
         candidates.withColumn("course_diff", course_difference("cog_1", "cog_2"))
@@ -82,6 +107,7 @@ def _pair_rules(candidates: DataFrame, rules: EncounterRules) -> DataFrame:
         .withColumn("dist_m", haversine("lat_1", "lon_1", "lat_2", "lon_2", EARTH_RADIUS_M))
         .where(F.col("dist_m") <= F.lit(float(rules.max_dist_m)))
         .select(
+            *[c for c in candidates.columns if c not in _CANDIDATE_COLUMNS],
             "mmsi_1", "mmsi_2",
             F.col("name_1").alias("vessel_1"), F.col("name_2").alias("vessel_2"),
             "time_bucket",
@@ -103,24 +129,28 @@ def one_row_per_key(pairs: DataFrame, key: list[str], rest: list[str]) -> DataFr
     return pairs.groupBy(*key).agg(best).select(*key, *[F.col(f"_best.{c}").alias(c) for c in order + others])
 
 
-def dedupe_encounters(pairs: DataFrame) -> DataFrame:
+def dedupe_encounters(pairs: DataFrame, partition_cols: tuple[str, ...] = ()) -> DataFrame:
     """One row per (mmsi_1, mmsi_2, time_1, time_2): the closest candidate."""
-    key = ["mmsi_1", "mmsi_2", "time_1", "time_2"]
+    key = [*partition_cols, "mmsi_1", "mmsi_2", "time_1", "time_2"]
     rest = [c for c in pairs.columns if c not in key]
     deduped = one_row_per_key(pairs, key, rest)
     return deduped.select(*[c for c in pairs.columns])
 
 
-def find_encounters(clean: DataFrame, rules: EncounterRules | None = None) -> DataFrame:
+def find_encounters(clean: DataFrame, rules: EncounterRules | None = None,
+                    partition_cols: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Encounters between clean pings: same bucket, non-parallel, both under way, close.
 
     Columns: mmsi_1, mmsi_2, vessel_1, vessel_2, time_bucket, time_1, time_2,
     lat_1, lon_1, lat_2, lon_2, course_diff, dist_m, sog_1, sog_2; one row per
     (mmsi_1, mmsi_2, time_1, time_2). dist_m is between pings, not the ships'
-    closest approach.
+    closest approach. With `partition_cols` (such as an area id) the search
+    runs independently within each partition value, which leads the output.
     """
     rules = rules or EncounterRules()
-    return dedupe_encounters(_pair_rules(pair_candidates(clean, rules), rules)).select(*ENCOUNTER_COLUMNS)
+    parts = tuple(partition_cols)
+    pairs = pair_rules(pair_candidates(clean, rules, partition_cols=parts), rules)
+    return dedupe_encounters(pairs, parts).select(*parts, *ENCOUNTER_COLUMNS)
 
 
 ORDER_KEYS = ("dist_m", "mmsi_1", "mmsi_2", "time_1", "time_2")
