@@ -13,25 +13,22 @@ from pyspark.sql import functions as F
 
 from seawake.schema import CSV_RENAMES, CSV_SCHEMA, REPORT_COLUMNS
 
-# dd/MM/yyyy HH:mm:ss, matching the whole text.
-REPORT_TIME_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
+# Layout of the report time text; the whole text must match.
+REPORT_TIME_FORMAT = "dd/MM/yyyy HH:mm:ss"
 
 
 def parse_report_time(text: Column | str) -> Column:
     """Day-first report time text -> UTC timestamp, NULL for anything unparseable.
 
-    The text must match the whole pattern; impossible dates (31/02) and times
-    (24:00:00, second 60) give NULL. The zone is fixed to UTC, so the session
-    time zone never shifts the result.
+    The text must match the whole layout with two-digit fields; impossible
+    dates (31/02) and times (24:00:00, second 60) give NULL, never an error.
+    An explicit +0000 offset is appended before parsing, so the session time
+    zone never shifts the result and no wall time falls in a DST gap. One
+    native expression, so it stays cheap when the optimizer copies it into
+    several pushed-down filters.
     """
     text = F.col(text) if isinstance(text, str) else text
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, REPORT_TIME_PATTERN, i).try_cast("int")
-
-    sec = part(6)
-    ts = F.try_make_timestamp(part(3), part(2), part(1), part(4), part(5), sec, F.lit("UTC"))
-    return F.when(sec < 60, ts)
+    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(REPORT_TIME_FORMAT + " xx"))
 
 
 def normalize_column_names(df: DataFrame) -> DataFrame:
