@@ -104,6 +104,9 @@ class CleaningRules:
     # in ordered (previous-row) computations. A busy ship then never lands in a
     # single task; see operators.sequence.
     slice_seconds: int = 600
+    # Slices of the sequential jump walk (operators.jumps): coarser, because
+    # each slice is one pandas call and corrections travel one slice per pass.
+    walk_slice_seconds: int = 3600
 
     def __post_init__(self) -> None:
         if not (self.lat_min <= self.lat_max and self.lon_min <= self.lon_max):
