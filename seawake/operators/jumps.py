@@ -2,8 +2,10 @@
 
 The walk is sequential within a ship: whether a report is kept depends on the
 last kept report before it. To avoid gathering a busy ship in one task, the
-track is cut into time slices that are walked in parallel, each starting from
-an entry state (the last kept report before the slice). Entry states are first
+track of a ship too big for one task (more than walk_whole_ship_rows rows;
+smaller ships are walked whole) is cut into time slices that are walked in
+parallel, each starting from an entry state (the last kept report before the
+slice). Entry states are first
 guessed as the last report of the previous non-empty slice; after each pass,
 every slice whose guessed entry differs from the exit state of its
 predecessor is walked again with the corrected entry. Slice k's entry only
@@ -15,14 +17,17 @@ materialized, so lineage stays short.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seawake.config import EARTH_RADIUS_NM, CleaningRules
-from seawake.functions.geo import epoch_s
+from seawake.functions.geo import epoch_s, haversine
+from seawake.operators.sequence import with_previous
 from seawake.schema import CLEAN_COLUMNS
 
 _WALK_SCHEMA = (
@@ -31,6 +36,10 @@ _WALK_SCHEMA = (
 )
 _ROW_KIND, _STATE_KIND, _EXIT_KIND = 1, 0, 2
 
+# The walk runs in Python workers; ship this module's code with the task so
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _haversine_nm(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
     half_dphi = math.sin(math.radians(lat2 - lat1) / 2)
@@ -101,9 +110,27 @@ def _walk(data: DataFrame, entries: DataFrame, max_speed_kn: float) -> DataFrame
     return both.groupBy("mmsi", "_slice").applyInPandas(lambda pdf: walk_slice(pdf, max_speed_kn), _WALK_SCHEMA)
 
 
+def _first_guess(data: DataFrame, rules: CleaningRules) -> DataFrame:
+    """Guessed entry of every slice: the last report before it that looks sound on its own.
+
+    A report looks sound when its implied speed from its direct predecessor is
+    within the limit; spikes fail that test and so never become entry states.
+    """
+    with_ts = data.select("mmsi", "_slice", "_e", "lat", "lon").withColumn("ts", F.timestamp_seconds("_e"))
+    steps = with_previous(with_ts, ["mmsi"], ["ts", "lat", "lon"], ["_e", "lat", "lon"], rules.slice_seconds)
+    gap_h = (F.col("_e") - F.col("prev__e")) / F.lit(3600.0)
+    speed = F.when(gap_h > 0, haversine("prev_lat", "prev_lon", "lat", "lon", EARTH_RADIUS_NM) / gap_h).otherwise(0.0)
+    sound = steps.where(F.col("prev__e").isNull() | (speed <= F.lit(float(rules.max_implied_speed_kn))))
+    last_sound = sound.groupBy("mmsi", "_slice").agg(F.max(F.struct("_e", "lat", "lon")).alias("_exit"))
+    slices = data.select("mmsi", "_slice").distinct().join(last_sound, ["mmsi", "_slice"], "left")
+    before = Window.partitionBy("mmsi").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    return slices.select("mmsi", "_slice", F.last("_exit", ignorenulls=True).over(before).alias("_entry"))
+
+
 def _entries_from_exits(exits: DataFrame) -> DataFrame:
     w = Window.partitionBy("mmsi").orderBy("_slice")
-    return exits.select("mmsi", "_slice", F.lag("_exit").over(w).alias("_entry"))
+    return exits.select("mmsi", "_slice", F.lag("_exit").over(w).alias("_entry"),
+                        F.lag("_slice").over(w).alias("_pred"))
 
 
 def iterative_jump_removal(geofenced: DataFrame, materialize, rules: CleaningRules | None = None,
@@ -114,27 +141,33 @@ def iterative_jump_removal(geofenced: DataFrame, materialize, rules: CleaningRul
     Output: the kept rows with the clean-ping columns.
     """
     rules = rules or CleaningRules()
+    rows = geofenced.select(*CLEAN_COLUMNS).withColumn("_e", epoch_s("ts")).drop("ts")
+    # Ships up to walk_whole_ship_rows rows form one slice (walked in one pass);
+    # larger ships are cut into time slices.
+    sizes = rows.groupBy("mmsi").agg(F.count(F.lit(1)).alias("_n"))
+    sliced = F.when(F.col("_n") <= F.lit(int(rules.walk_whole_ship_rows)), F.lit(0).cast("long")).otherwise(
+        F.floor(F.col("_e") / F.lit(rules.walk_slice_seconds)).cast("long"))
     data = materialize(
-        geofenced.select(*CLEAN_COLUMNS)
-        .withColumn("_e", epoch_s("ts"))
-        .withColumn("_slice", F.floor(F.col("_e") / F.lit(rules.walk_slice_seconds)).cast("long"))
-        .withColumn("_kind", F.lit(_ROW_KIND))
-        .drop("ts")
+        rows.join(sizes, "mmsi").withColumn("_slice", sliced).withColumn("_kind", F.lit(_ROW_KIND)).drop("_n")
     )
-    last_rows = data.groupBy("mmsi", "_slice").agg(F.max(F.struct("_e", "lat", "lon")).alias("_exit"))
-    entries = materialize(_entries_from_exits(last_rows))
+    entries = materialize(_first_guess(data, rules).select("mmsi", "_slice", "_entry"))
     results = materialize(_walk(data, entries, rules.max_implied_speed_kn))
     for _ in range(max_passes):
         exits = results.where(F.col("_kind") == _EXIT_KIND).select(
             "mmsi", "_slice", F.struct("_e", "lat", "lon").alias("_exit"))
         wanted = _entries_from_exits(exits)
-        changed = materialize(
+        differs = materialize(
             wanted.alias("w").join(entries.alias("g"), ["mmsi", "_slice"])
             .where(~F.col("w._entry").eqNullSafe(F.col("g._entry")))
-            .select("mmsi", "_slice", F.col("w._entry").alias("_entry"))
+            .select("mmsi", "_slice", "_pred", F.col("w._entry").alias("_entry"))
         )
-        if changed.limit(1).count() == 0:
+        if differs.limit(1).count() == 0:
             break
+        # Correct a slice only when its predecessor is settled in this pass; the
+        # earliest wrong slice always is, so every pass makes progress, and
+        # exits computed from entries about to change are never copied forward.
+        moving = differs.select("mmsi", F.col("_slice").alias("_pred"))
+        changed = materialize(differs.join(moving, ["mmsi", "_pred"], "left_anti").select("mmsi", "_slice", "_entry"))
         rerun = _walk(data.join(changed.select("mmsi", "_slice"), ["mmsi", "_slice"], "left_semi"), changed,
                       rules.max_implied_speed_kn)
         results = materialize(

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from seawake.functions.geo import epoch_s
 
-_SLICE = "_slice"
-_KIND = "_kind"
-_CARRY = "_carry"
+_SLICE = "_seq_slice"
+_KIND = "_seq_kind"
+_CARRY = "_seq_carry"
 
 
 def with_previous(

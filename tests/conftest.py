@@ -23,6 +23,7 @@ def spark():
         .appName("seawake-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "2g")
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()
     )
