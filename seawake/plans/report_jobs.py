@@ -58,3 +58,15 @@ def run_feed_completeness(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_late_report_stats(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.late_report_stats(read_table(spark, folder, "feed_files"), read_reports(spark, folder))
+
+
+def run_ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every delivery in order into a fresh landing table and return it."""
+    from seawake.plans.detection import materialize
+    from seawake.sources.landing import ingest_new_files
+
+    out = run_folder(spark, "ingest_new_files")
+    if out is None:
+        raise RuntimeError("incremental landing needs a checkpoint directory for its tables")
+    return ingest_new_files(spark, read_table(spark, folder, "feed_files"), read_table(spark, folder, "ais_reports"),
+                            f"{out}/landing", f"{out}/commits", materialize)
