@@ -198,3 +198,25 @@ def closest_per_group(encounters: DataFrame, group_col: str, group_expr) -> Data
 def daily_closest_encounters(encounters: DataFrame) -> DataFrame:
     """The closest encounter of every UTC day of time_1."""
     return closest_per_group(encounters, "day", utc_day("time_1")).select("day", *EVENT_COLUMNS)
+
+
+def candidates_per_bucket(pings: DataFrame, rules: EncounterRules | None = None) -> DataFrame:
+    """Per time bucket: eligible pings, pairs the grid search tests, and all cross-ship pairs.
+
+    all_pairs is what a search without the grid would test, computed from
+    per-ship counts as (n^2 - sum n_s^2) / 2, so no pair is formed for it.
+    Both counts are over pings after collapsing exact copies.
+    """
+    rules = rules or EncounterRules()
+    eligible = (
+        pings.where((F.col("sog") >= F.lit(float(rules.min_sog_kn))) & F.col("cog").isNotNull())
+        .select(*_PAIR_SIDE).distinct()
+        .withColumn("time_bucket", time_bucket("ts", rules.bucket_seconds))
+    )
+    per_ship = eligible.groupBy("time_bucket", "mmsi").agg(F.count(F.lit(1)).alias("n"))
+    totals = per_ship.groupBy("time_bucket").agg(
+        F.sum("n").alias("pings"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).cast("long")
+        .alias("all_pairs"))
+    grid = pair_candidates(pings, rules).groupBy("time_bucket").agg(F.count(F.lit(1)).alias("grid_candidates"))
+    return totals.join(grid, "time_bucket", "left").select(
+        "time_bucket", "pings", F.coalesce("grid_candidates", F.lit(0)).alias("grid_candidates"), "all_pairs")

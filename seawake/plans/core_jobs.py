@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seawake.config import CleaningRules, utc, epoch_seconds
+from seawake.config import CleaningRules, epoch_seconds, utc
 from seawake.operators import cleaning, encounters, tracks
 from seawake.plans.detection import (
     collision_summary,
@@ -24,7 +24,7 @@ from seawake.plans.detection import (
     run_counts,
     write_outputs,
 )
-from seawake.sources.reports import read_reports
+from seawake.sources.reports import parse_report_time, read_reports, read_table
 from seawake.sources.sinks import read_trajectories, require_path
 
 # The busiest ship of the feed (a passenger ferry) and the day looked up for it.
@@ -166,3 +166,20 @@ def run_vessel_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_minute_positions(spark: SparkSession, folder: str) -> DataFrame:
     return tracks.minute_positions(clean_table(spark, folder))
+
+
+def run_parse_report_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw report's time text beside its parsed UTC time (NULL when unparseable)."""
+    return read_table(spark, folder, "ais_reports").select(
+        "src_file", "src_line", "ts_text", parse_report_time("ts_text").alias("ts"))
+
+
+def run_geofenced_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports passing the row rules through the geofence, with their line key."""
+    return cleaning.geofenced_reports(read_reports(spark, folder)).select(
+        *cleaning.CLEAN_COLUMNS, "src_file", "src_line")
+
+
+def run_pair_candidates_per_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """Per minute: pings, grid-search candidate pairs and all cross-ship pairs."""
+    return encounters.candidates_per_bucket(clean_table(spark, folder))

@@ -306,3 +306,14 @@ def _funnel_sql() -> str:
 
 
 CLEANING_FUNNEL_SQL = _funnel_sql()
+
+PARSE_REPORT_TIMES_SQL = r"""
+SELECT src_file, src_line, ts_text,
+       CASE WHEN regexp_full_match(ts_text, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN try_strptime(ts_text, '%d/%m/%Y %H:%M:%S') END AS ts
+FROM ais_reports
+"""
+
+GEOFENCED_REPORTS_SQL = f"""
+SELECT mmsi, ts, lat, lon, sog, cog, nav_status, name, ship_type, src_file, src_line FROM ({GEOFENCED_SQL}) g
+"""
