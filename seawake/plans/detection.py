@@ -31,7 +31,12 @@ def materialize(df: DataFrame) -> DataFrame:
     persisted to memory and disk, which Spark rebuilds from lineage if needed.
     """
     if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
+        # Persist first: writing a checkpoint otherwise recomputes the plan a second time.
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return df.checkpoint(eager=True)
+        finally:
+            df.unpersist()
     materialized = df.persist(StorageLevel.MEMORY_AND_DISK)
     materialized.count()
     return materialized
@@ -50,9 +55,9 @@ def collision_summary(event: DataFrame) -> DataFrame:
 
 def run_counts(clean: DataFrame, encounters: DataFrame) -> DataFrame:
     """One row: clean ping and encounter counts (0 on empty input)."""
-    a = clean.agg(F.count(F.lit(1)).alias("clean_pings"))
-    b = encounters.agg(F.count(F.lit(1)).alias("encounters"))
-    return a.crossJoin(b)
+    a = clean.agg(F.count(F.lit(1)).alias("clean_pings")).withColumn("_one", F.lit(1))
+    b = encounters.agg(F.count(F.lit(1)).alias("encounters")).withColumn("_one", F.lit(1))
+    return a.join(b, "_one").drop("_one")
 
 
 @dataclass
