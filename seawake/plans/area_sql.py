@@ -1,6 +1,17 @@
 """DuckDB statements for watch areas and incident checks."""
 
-from seawake.plans.core_sql import FIND_ENCOUNTERS_SQL, haversine_sql
+from seawake.plans.core_sql import (
+    COLLISION_SUMMARY_SQL,
+    DENIED_STATUS_LIST,
+    EVENT_COLUMNS_SQL,
+    FIND_ENCOUNTERS_SQL,
+    KEYWORD_MATCH_SQL,
+    MIN_SPEED_KEPT_SQL,
+    REPORTS_SQL,
+    encounters_sql,
+    haversine_sql,
+)
+from seawake.plans.report_sql import VESSEL_LATEST_IDENTITY_SQL
 from seawake.plans.report_sql import VALID_REPORTS_SQL
 
 AREA_MEMBERSHIP_SQL = f"""
@@ -43,3 +54,55 @@ SELECT s.incident_id, v.mmsi, v.ts, v.lat, v.lon, v.sog, v.cog, v.nav_status
 FROM s JOIN ({VALID_REPORTS_SQL}) v ON v.mmsi = s.mmsi
 WHERE abs(epoch(v.ts) - epoch(s.t)) <= 3600
 """
+
+AREA_CLEAN_PINGS_SQL = f"""
+WITH t AS (
+  SELECT a.area_id, r.* FROM ({REPORTS_SQL}) r JOIN watch_areas a
+    ON r.ts >= CAST(a.starts_at AS TIMESTAMP) AND (a.ends_at IS NULL OR r.ts < CAST(a.ends_at AS TIMESTAMP))
+  WHERE r.mmsi IS NOT NULL AND r.lat IS NOT NULL AND NOT isnan(r.lat) AND r.lon IS NOT NULL AND NOT isnan(r.lon)
+    AND r.sog IS NOT NULL AND NOT isnan(r.sog) AND r.mmsi BETWEEN 200000000 AND 799999999
+    AND r.mobile_type IN ('Class A', 'Class B') AND r.lat BETWEEN 50 AND 70 AND r.lon BETWEEN 5 AND 35
+    AND {haversine_sql('r.lat', 'r.lon', 'a.centre_lat', 'a.centre_lon', '3440.065e0')} <= a.radius_nm
+),
+p AS (
+  SELECT *, lag(ts) OVER w AS prev_ts, lag(lat) OVER w AS prev_lat, lag(lon) OVER w AS prev_lon
+  FROM t WINDOW w AS (PARTITION BY area_id, mmsi ORDER BY ts, lat, lon)
+),
+s AS (
+  SELECT *, CASE WHEN epoch(ts) - epoch(prev_ts) > 0
+    THEN {haversine_sql('prev_lat', 'prev_lon', 'lat', 'lon', '3440.065e0')} / ((epoch(ts) - epoch(prev_ts)) / 3600e0)
+    ELSE 0e0 END AS speed
+  FROM p
+),
+k AS (SELECT * FROM s WHERE speed <= 45 AND nav_status IS NOT NULL AND nav_status NOT IN ({DENIED_STATUS_LIST}))
+SELECT area_id, mmsi, ts, lat, lon, sog, cog, nav_status, name, ship_type FROM k
+WHERE (area_id, mmsi) IN (SELECT (area_id, mmsi) FROM k GROUP BY area_id, mmsi HAVING avg(sog) >= 1)
+  AND sog >= 0.5 AND NOT ({KEYWORD_MATCH_SQL})
+"""
+
+AREA_ENCOUNTERS_SQL = encounters_sql(AREA_CLEAN_PINGS_SQL, part="area_id")
+
+AREA_CLOSEST_ENCOUNTERS_SQL = f"""
+SELECT area_id, {EVENT_COLUMNS_SQL} FROM ({AREA_ENCOUNTERS_SQL}) e
+QUALIFY row_number() OVER (PARTITION BY area_id ORDER BY dist_m, mmsi_1, mmsi_2, time_1, time_2) = 1
+"""
+
+RESPONDERS_NEAR_EVENT_SQL = f"""
+WITH ev AS ({COLLISION_SUMMARY_SQL}),
+rm AS (SELECT * FROM ({MIN_SPEED_KEPT_SQL}) m WHERE {KEYWORD_MATCH_SQL}),
+j AS (
+  SELECT rm.mmsi, rm.name, rm.ts, {haversine_sql('rm.lat', 'rm.lon', 'ev.mid_lat', 'ev.mid_lon', '3440.065e0')} AS d
+  FROM rm, ev WHERE epoch(rm.ts) - epoch(ev.event_ts) BETWEEN 0 AND 7200
+)
+SELECT mmsi, min(name) AS name, min(ts) AS first_ts, min(d) AS min_dist_nm FROM j WHERE d <= 5 GROUP BY mmsi
+"""
+
+INCIDENT_VESSEL_MENTIONS_SQL = f"""
+WITH n AS (
+  SELECT mmsi, name, regexp_replace(lower(name), '\\s+', ' ', 'g') AS n
+  FROM ({VESSEL_LATEST_IDENTITY_SQL}) v WHERE name IS NOT NULL AND length(name) >= 4
+),
+t AS (SELECT incident_id, regexp_replace(lower(narrative), '\\s+', ' ', 'g') AS t FROM incident_reports)
+SELECT DISTINCT t.incident_id, n.mmsi, n.name FROM t JOIN n
+  ON regexp_matches(t.t, '(^|[^\\pL\\pN])' || regexp_escape(n.n) || '([^\\pL\\pN]|$)')
+"""

@@ -104,31 +104,37 @@ WHERE NOT ({KEYWORD_MATCH_SQL})
 
 
 def encounters_sql(clean: str, time_rule: str = "a.tb = b.tb", max_dist: str = "500",
-                   min_course: str = "20") -> str:
-    """Encounters by brute force over pings of two ships in the same minute: no grid."""
+                   min_course: str = "20", part: str | None = None) -> str:
+    """Encounters by brute force over pings of two ships in the same minute: no grid.
+
+    `part` names an extra key column (such as area_id) within which pings pair.
+    """
+    same_part = f" AND a.{part} = b.{part}" if part else ""
+    part_col = f"a.{part} AS {part}, " if part else ""
+    part_key = f"{part}, " if part else ""
     return f"""
 WITH c AS (
   SELECT *, CAST(floor(epoch(ts) / 60) AS BIGINT) AS tb FROM ({clean}) x
   WHERE sog >= 5 AND cog IS NOT NULL
 ),
 p AS (
-  SELECT a.mmsi AS mmsi_1, b.mmsi AS mmsi_2, a.name AS vessel_1, b.name AS vessel_2,
+  SELECT {part_col}a.mmsi AS mmsi_1, b.mmsi AS mmsi_2, a.name AS vessel_1, b.name AS vessel_2,
          a.tb AS time_bucket, a.ts AS time_1, b.ts AS time_2,
          a.lat AS lat_1, a.lon AS lon_1, b.lat AS lat_2, b.lon AS lon_2,
          CASE WHEN abs(a.cog - b.cog) > 180 THEN 360 - abs(a.cog - b.cog) ELSE abs(a.cog - b.cog) END
            AS course_diff,
          {haversine_sql('a.lat', 'a.lon', 'b.lat', 'b.lon', '6371000e0')} AS dist_m,
          a.sog AS sog_1, b.sog AS sog_2
-  FROM c a JOIN c b ON {time_rule} AND a.mmsi < b.mmsi
+  FROM c a JOIN c b ON {time_rule} AND a.mmsi < b.mmsi{same_part}
 ),
 f AS (
   SELECT *, row_number() OVER (
-      PARTITION BY mmsi_1, mmsi_2, time_1, time_2
+      PARTITION BY {part_key}mmsi_1, mmsi_2, time_1, time_2
       ORDER BY dist_m, lat_1, lon_1, lat_2, lon_2, vessel_1 NULLS FIRST, vessel_2 NULLS FIRST,
                sog_1, sog_2, course_diff) AS rn
   FROM p WHERE course_diff >= {min_course} AND dist_m <= {max_dist}
 )
-SELECT mmsi_1, mmsi_2, vessel_1, vessel_2, time_bucket, time_1, time_2, lat_1, lon_1, lat_2, lon_2,
+SELECT {part_key}mmsi_1, mmsi_2, vessel_1, vessel_2, time_bucket, time_1, time_2, lat_1, lon_1, lat_2, lon_2,
        course_diff, dist_m, sog_1, sog_2
 FROM f WHERE rn = 1
 """

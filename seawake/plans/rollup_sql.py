@@ -95,3 +95,17 @@ SELECT CAST(row_number() OVER (ORDER BY pings DESC, cell_lat, cell_lon, time_buc
        cell_lat, cell_lon, time_bucket, CAST(pings AS BIGINT) AS pings, ships, candidate_pairs
 FROM g QUALIFY rank <= 20
 """
+
+ENCOUNTER_GROUPS_SQL = f"""
+WITH RECURSIVE pairs AS ({SHIP_PAIR_ENCOUNTERS_SQL}),
+e AS (SELECT mmsi_1 AS a, mmsi_2 AS b FROM pairs UNION SELECT mmsi_2, mmsi_1 FROM pairs),
+walk(node, reach) AS (
+  SELECT a, a FROM e
+  UNION
+  SELECT e.b, walk.reach FROM walk JOIN e ON e.a = walk.node
+),
+g AS (SELECT node AS mmsi, min(reach) AS group_id FROM walk GROUP BY node)
+SELECT g.mmsi, g.group_id, (SELECT count(*) FROM g g2 WHERE g2.group_id = g.group_id) AS group_size,
+       (SELECT count(*) FROM pairs p JOIN g g3 ON g3.mmsi = p.mmsi_1 WHERE g3.group_id = g.group_id) AS group_pairs
+FROM g
+"""
