@@ -66,10 +66,6 @@ def utc_floor(ts: ColumnLike, seconds: int) -> Column:
     return F.timestamp_seconds(F.floor(epoch_s(ts) / F.lit(seconds)) * F.lit(seconds))
 
 
-def ts_literal(epoch_seconds: int) -> Column:
-    return F.timestamp_seconds(F.lit(int(epoch_seconds)))
-
-
 def valid_number(c: ColumnLike) -> Column:
     """True when a double is present and not NaN."""
     c = _col(c)
