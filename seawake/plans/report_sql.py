@@ -146,3 +146,25 @@ n AS (
 )
 SELECT mmsi, count(*) AS conflict_minutes, any_value(n.reports) AS reports FROM c JOIN n USING (mmsi) GROUP BY mmsi
 """
+
+ANCHORAGE_AREAS_SQL = f"""
+WITH RECURSIVE c AS (
+  SELECT mmsi, lat, lon, CAST(floor(lat / 0.01e0) AS BIGINT) AS cy, CAST(floor(lon / 0.01e0) AS BIGINT) AS cx
+  FROM ({VALID_REPORTS_SQL}) v WHERE nav_status = 'At anchor' AND sog < 0.5
+),
+busy AS (SELECT cy, cx FROM c GROUP BY cy, cx HAVING count(DISTINCT mmsi) >= 3),
+e AS (
+  SELECT a.cy AS ay, a.cx AS ax, b.cy AS ny, b.cx AS nx FROM busy a JOIN busy b
+  ON abs(a.cy - b.cy) <= 1 AND abs(a.cx - b.cx) <= 1
+),
+walk(cy, cx, code) AS (
+  SELECT cy, cx, cy * 100000000 + cx FROM busy
+  UNION
+  SELECT e.ny, e.nx, walk.code FROM walk JOIN e ON e.ay = walk.cy AND e.ax = walk.cx
+),
+comp AS (SELECT cy, cx, min(code) AS code FROM walk GROUP BY cy, cx)
+SELECT CAST(floor(code / 100000000) AS BIGINT) AS first_cell_lat, CAST(code % 100000000 AS BIGINT) AS first_cell_lon,
+       count(DISTINCT (c.cy, c.cx)) AS cells, count(DISTINCT c.mmsi) AS ships, count(*) AS reports,
+       avg(c.lat) AS mean_lat, avg(c.lon) AS mean_lon
+FROM c JOIN comp USING (cy, cx) GROUP BY code
+"""

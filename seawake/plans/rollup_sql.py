@@ -1,6 +1,6 @@
 """DuckDB statements for the encounter rollups and traffic statistics (exact ones only)."""
 
-from seawake.plans.core_sql import CLEAN_PINGS_SQL, FIND_ENCOUNTERS_SQL, encounters_sql
+from seawake.plans.core_sql import CLEAN_PINGS_SQL, FIND_ENCOUNTERS_SQL, encounters_sql, haversine_sql
 
 SHIP_PAIR_ENCOUNTERS_SQL = f"""
 SELECT mmsi_1, mmsi_2,
@@ -109,3 +109,39 @@ SELECT g.mmsi, g.group_id, (SELECT count(*) FROM g g2 WHERE g2.group_id = g.grou
        (SELECT count(*) FROM pairs p JOIN g g3 ON g3.mmsi = p.mmsi_1 WHERE g3.group_id = g.group_id) AS group_pairs
 FROM g
 """
+
+CLOSEST_APPROACH_SQL = f"""
+WITH pairs AS ({SHIP_PAIR_ENCOUNTERS_SQL}),
+pings AS (
+  SELECT mmsi, CAST(epoch(ts) AS BIGINT) AS e, min(lat) AS lat, arg_min(lon, (lat, lon)) AS lon
+  FROM ({CLEAN_PINGS_SQL}) c GROUP BY mmsi, ts
+),
+secs AS (
+  SELECT mmsi_1, mmsi_2, unnest(range(first_bucket * 60 - 600, last_bucket * 60 + 660)) AS t FROM pairs
+),
+j AS (
+  SELECT s.mmsi_1, s.mmsi_2, s.t,
+         b1.e AS b1e, b1.lat AS b1lat, b1.lon AS b1lon, a1.e AS a1e, a1.lat AS a1lat, a1.lon AS a1lon
+  FROM secs s
+  ASOF JOIN pings b1 ON b1.mmsi = s.mmsi_1 AND b1.e <= s.t
+  ASOF JOIN pings a1 ON a1.mmsi = s.mmsi_1 AND a1.e >= s.t
+),
+k AS (
+  SELECT j.*, b2.e AS b2e, b2.lat AS b2lat, b2.lon AS b2lon, a2.e AS a2e, a2.lat AS a2lat, a2.lon AS a2lon
+  FROM j
+  ASOF JOIN pings b2 ON b2.mmsi = j.mmsi_2 AND b2.e <= j.t
+  ASOF JOIN pings a2 ON a2.mmsi = j.mmsi_2 AND a2.e >= j.t
+),
+q AS (
+  SELECT mmsi_1, mmsi_2, t,
+    CASE WHEN a1e = b1e THEN b1lat ELSE b1lat + (a1lat - b1lat) * ((t - b1e) / (a1e - b1e)) END AS lat_1,
+    CASE WHEN a1e = b1e THEN b1lon ELSE b1lon + (a1lon - b1lon) * ((t - b1e) / (a1e - b1e)) END AS lon_1,
+    CASE WHEN a2e = b2e THEN b2lat ELSE b2lat + (a2lat - b2lat) * ((t - b2e) / (a2e - b2e)) END AS lat_2,
+    CASE WHEN a2e = b2e THEN b2lon ELSE b2lon + (a2lon - b2lon) * ((t - b2e) / (a2e - b2e)) END AS lon_2
+  FROM k WHERE t - b1e <= 60 AND a1e - t <= 60 AND t - b2e <= 60 AND a2e - t <= 60
+),
+d AS (SELECT mmsi_1, mmsi_2, t, {haversine_sql('lat_1', 'lon_1', 'lat_2', 'lon_2', '6371000e0')} AS dist FROM q),
+best AS (SELECT mmsi_1, mmsi_2, min(dist) AS cpa_m, arg_min(t, (dist, t)) AS t FROM d GROUP BY ALL)
+SELECT p.mmsi_1, p.mmsi_2, make_timestamp(b.t * 1000000) AS cpa_ts, b.cpa_m, p.min_dist_m AS ping_min_dist_m
+FROM pairs p LEFT JOIN best b USING (mmsi_1, mmsi_2)
+"""
