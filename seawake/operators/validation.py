@@ -140,6 +140,21 @@ def vessel_latest_identity(valid_raw: DataFrame) -> DataFrame:
     'Unknown'. Values are trimmed. `valid_raw` holds raw rows (with
     destination) of valid reports and a parsed `ts`.
     """
+    return identity_view(merge_vessel_identity(None, valid_raw))
+
+
+def valid_raw_reports(raw: DataFrame, rules: CleaningRules | None = None) -> DataFrame:
+    """Raw rows (all columns, destination included) of valid reports, with parsed ts."""
+    return valid_reports(raw.withColumn("ts", parse_report_time("ts_text")), rules)
+
+
+def merge_vessel_identity(current: DataFrame | None, new_valid_raw: DataFrame) -> DataFrame:
+    """Merge a batch of valid raw reports into a vessel identity table keyed by mmsi.
+
+    The table keeps, per field, the (ts, src_file, src_line) of the value it
+    holds, so a merge keeps whichever value is newer; counts add up. Merging
+    batches in any order gives the table built from all reports at once.
+    """
     def usable(field: str) -> Column:
         v = F.trim(F.col(field))
         ok = v.isNotNull() & (v != "")
@@ -147,14 +162,20 @@ def vessel_latest_identity(valid_raw: DataFrame) -> DataFrame:
             ok = ok & (v != "Unknown")
         return ok
 
-    aggs = [
-        F.max(F.when(usable(f), F.struct("ts", "src_file", "src_line", F.trim(F.col(f)).alias("v")))).alias(f"_{f}")
-        for f in IDENTITY_FIELDS
-    ]
-    agg = valid_raw.groupBy("mmsi").agg(*aggs, F.max("ts").alias("last_seen"), F.count(F.lit(1)).alias("reports"))
-    return agg.select("mmsi", *[F.col(f"_{f}.v").alias(f) for f in IDENTITY_FIELDS], "last_seen", "reports")
-
-
-def valid_raw_reports(raw: DataFrame, rules: CleaningRules | None = None) -> DataFrame:
-    """Raw rows (all columns, destination included) of valid reports, with parsed ts."""
-    return valid_reports(raw.withColumn("ts", parse_report_time("ts_text")), rules)
+    batch = new_valid_raw.groupBy("mmsi").agg(
+        *[F.max(F.when(usable(f), F.struct("ts", "src_file", "src_line", F.trim(F.col(f)).alias("v")))).alias(f"_{f}")
+          for f in IDENTITY_FIELDS],
+        F.max("ts").alias("last_seen"), F.count(F.lit(1)).alias("reports"),
+    )
+    if current is not None:
+        batch = current.unionByName(batch).groupBy("mmsi").agg(
+            *[F.max(f"_{f}").alias(f"_{f}") for f in IDENTITY_FIELDS],
+            F.max("last_seen").alias("last_seen"), F.sum("reports").alias("reports"),
+        )
+    return batch
+
+
+def identity_view(state: DataFrame) -> DataFrame:
+    """The identity table's public columns (values without their provenance)."""
+    return state.select("mmsi", *[F.col(f"_{f}.v").alias(f) for f in IDENTITY_FIELDS], "last_seen",
+                        F.col("reports").cast("long").alias("reports"))

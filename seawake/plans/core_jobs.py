@@ -25,7 +25,13 @@ from seawake.plans.detection import (
     write_outputs,
 )
 from seawake.sources.reports import parse_report_time, read_reports, read_table
-from seawake.sources.sinks import read_trajectories, require_path
+from seawake.sources.sinks import (
+    read_trajectories,
+    require_path,
+    write_small_csv,
+    write_sorted_csv,
+    write_summary,
+)
 
 # The busiest ship of the feed (a passenger ferry) and the day looked up for it.
 LOOKUP_MMSI = 219000042
@@ -73,15 +79,30 @@ def run_closest_encounter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_top_encounters(spark: SparkSession, folder: str) -> DataFrame:
-    return encounters.top_encounters(encounter_table(spark, folder), 10)
+    """The ten closest ping pairs, also written as a CSV file with a header."""
+    top = encounters.top_encounters(encounter_table(spark, folder), 10)
+    out = run_folder(spark, "top_encounters")
+    if out is not None:
+        write_small_csv(top, out)
+    return top
 
 
 def run_event_trajectories(spark: SparkSession, folder: str) -> DataFrame:
-    return plan_detection(read_reports(spark, folder)).trajectories
+    """Both ships' tracks around the event, also written as CSV ordered by ship and time."""
+    tracks_df = plan_detection(read_reports(spark, folder)).trajectories
+    out = run_folder(spark, "event_trajectories")
+    if out is not None:
+        write_sorted_csv(tracks_df, out, "mmsi", "ts", "lat", "lon")
+    return tracks_df
 
 
 def run_collision_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return collision_summary(encounters.closest_encounter(encounter_table(spark, folder)))
+    """The event summary row, also written as the summary text file."""
+    summary = collision_summary(encounters.closest_encounter(encounter_table(spark, folder)))
+    out = run_folder(spark, "collision_summary")
+    if out is not None:
+        write_summary(summary, out)
+    return summary
 
 
 def run_run_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seawake.operators import feeds, tracks, validation
 from seawake.plans.core_jobs import run_folder
@@ -34,16 +35,44 @@ def run_dedupe_reports(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def delivery_halves(spark: SparkSession, folder: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of the earlier and the later half of the deliveries (by first delivery time)."""
+    firsts = read_table(spark, folder, "feed_files").groupBy("file_name").agg(F.min("delivered_at").alias("_at"))
+    cut = firsts.agg(F.percentile_approx("_at", 0.5)).first()[0]
+    early = firsts.where(F.col("_at") <= F.lit(cut)).select(F.col("file_name").alias("src_file"))
+    return rows.join(early, "src_file", "left_semi"), rows.join(early, "src_file", "left_anti")
+
+
+def _store(spark: SparkSession, df: DataFrame, path: str | None) -> DataFrame:
+    """Write a table version and continue from what was written (or keep it lazily)."""
+    if path is None:
+        return materialize(df)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_latest_positions(spark: SparkSession, folder: str) -> DataFrame:
-    return validation.latest_positions(valid_table(spark, folder))
+    """Latest positions, upserted batch by batch in delivery order into a stored table."""
+    out = run_folder(spark, "latest_positions")
+    first, second = delivery_halves(spark, folder, valid_table(spark, folder))
+    table = _store(spark, validation.merge_latest_positions(None, first), out and f"{out}/v1")
+    return _store(spark, validation.merge_latest_positions(table, second), out and f"{out}/v2")
 
 
 def run_vessel_name_history(spark: SparkSession, folder: str) -> DataFrame:
-    return validation.vessel_name_history(valid_table(spark, folder))
+    """Name history of every ship, stored as a table."""
+    history = validation.vessel_name_history(valid_table(spark, folder))
+    return _store(spark, history, run_folder(spark, "vessel_name_history"))
 
 
 def run_vessel_latest_identity(spark: SparkSession, folder: str) -> DataFrame:
-    return validation.vessel_latest_identity(validation.valid_raw_reports(read_table(spark, folder, "ais_reports")))
+    """Latest static data per ship, merged batch by batch in delivery order into a stored table."""
+    out = run_folder(spark, "vessel_latest_identity")
+    rows = validation.valid_raw_reports(read_table(spark, folder, "ais_reports"))
+    first, second = delivery_halves(spark, folder, rows)
+    state = _store(spark, validation.merge_vessel_identity(None, first), out and f"{out}/v1")
+    state = _store(spark, validation.merge_vessel_identity(state, second), out and f"{out}/v2")
+    return validation.identity_view(state)
 
 
 def run_stop_episodes(spark: SparkSession, folder: str) -> DataFrame:
