@@ -52,11 +52,19 @@ def conflicting_minutes(reports: DataFrame, max_nm: float = 10.0) -> DataFrame:
     box_max = F.greatest(*[haversine(a[0], a[1], b[0], b[1], EARTH_RADIUS_NM) for a, b in combinations(corners, 2)])
     extremes = [(f"{m}_{n}.lat", f"{m}_{n}.lon") for n in _extremes() for m in ("min", "max")]
     ext_max = F.greatest(*[haversine(a[0], a[1], b[0], b[1], EARTH_RADIUS_NM) for a, b in combinations(extremes, 2)])
-    decided = boxes.select(*key, box_max.alias("_box"), ext_max.alias("_ext"))
+    decided = boxes.select(*key, "lat_min", "lat_max", "lon_min", "lon_max",
+                           box_max.alias("_box"), ext_max.alias("_ext"))
     limit = F.lit(float(max_nm))
     sure = decided.where(F.col("_ext") > limit).select(*key)
-    open_keys = decided.where((F.col("_ext") <= limit) & (F.col("_box") > limit * (1 - 1e-12))).select(*key)
-    undecided = points.join(open_keys, key, "left_semi")
+    open_boxes = decided.where((F.col("_ext") <= limit) & (F.col("_box") > limit * (1 - 1e-12)))
+    # A position farther than the limit from no corner of the box is farther than
+    # the limit from no position at all: only peripheral positions can pair.
+    corner_max = F.greatest(*[haversine("lat", "lon", a, b, EARTH_RADIUS_NM) for a, b in corners])
+    undecided = (
+        points.join(open_boxes.select(*key, "lat_min", "lat_max", "lon_min", "lon_max"), key)
+        .where(corner_max > limit * (1 - 1e-12))
+        .select(*key, "lat", "lon")
+    )
     a = undecided.select(*key, F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"))
     b = undecided.select(*key, F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"))
     checked = (

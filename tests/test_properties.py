@@ -223,3 +223,19 @@ def test_id_conflicts_equal_brute_force(spark):
             expect[m] = (bad, len(pts))
     got = {r["mmsi"]: (r["conflict_minutes"], r["reports"]) for r in conflicts.mmsi_conflicts(df).collect()}
     assert got == expect and got
+
+
+def test_id_conflicts_undecided_by_extremes(spark):
+    # Eight points that are the extremes in every tested direction and lie within
+    # 10 nm of each other, plus one off-axis pair that decides the answer.
+    def shape(mmsi, r_pair):
+        pts = [(4.8 * math.cos(math.radians(a)), 4.8 * math.sin(math.radians(a))) for a in range(0, 360, 45)]
+        a = math.radians(22.5)
+        pts += [(r_pair * math.cos(a), r_pair * math.sin(a)), (-r_pair * math.cos(a), -r_pair * math.sin(a))]
+        return [(mmsi, T0 + i, 55.0 + y / 60.0, 14.0 + x / (60.0 * math.cos(math.radians(55.0))))
+                for i, (x, y) in enumerate(pts)]
+
+    rows = shape(219000001, 5.15) + shape(219000002, 4.9)
+    df = spark.createDataFrame(rows, "mmsi long, e long, lat double, lon double").withColumn("ts", F.timestamp_seconds("e"))
+    got = {r["mmsi"]: r["conflict_minutes"] for r in conflicts.mmsi_conflicts(df).collect()}
+    assert got == {219000001: 1}
