@@ -58,3 +58,35 @@ def test_golden_encounter(spark):
         "Vessel B Name: MV SCOT CARRIER", "Timestamp: 2021-12-13 02:27:18", "Latitude: 55.223184",
         "Longitude: 14.244365", "Min distance: 16.9 m",
     ]
+
+
+def test_files_round_trip(spark, scratch):
+    import csv
+    import os
+
+    from seawake.plans.detection import detect_collision_from_files
+    from seawake.sources.sinks import read_trajectories
+
+    src = os.path.join(scratch, "in", "aisdk-2021-12-13.csv")
+    os.makedirs(os.path.dirname(src))
+    with open(src, "w", newline="") as f:
+        w = csv.writer(f)
+        w.writerow(["# Timestamp", "Type of mobile", "MMSI", "Latitude", "Longitude", "Navigational status", "ROT",
+                    "SOG", "COG", "Heading", "IMO", "Callsign", "Name", "Ship type"])
+        for m, n, t, lat, lon, sog, cog in PINGS:
+            w.writerow([f"13/12/2021 {t}", "Class A", m, lat, lon, "Under way using engine", "", sog, cog, "",
+                        "Unknown", "Unknown", n, "Cargo"])
+    out = os.path.join(scratch, "out")
+    run = detect_collision_from_files(spark, os.path.join(scratch, "in", "*.csv"), out)
+    assert run.counts.first().asDict() == {"clean_pings": 9, "encounters": 12}
+    top_file = [p for p in os.listdir(os.path.join(out, "top_encounters")) if p.endswith(".csv")][0]
+    with open(os.path.join(out, "top_encounters", top_file)) as f:
+        rows = list(csv.reader(f))
+    assert rows[0][:3] == ["rank", "mmsi_1", "mmsi_2"] and len(rows) == 11
+    assert rows[1][6:8] == ["2021-12-13 02:27:18", "2021-12-13 02:27:38"]
+    tracks = read_trajectories(spark, os.path.join(out, "trajectories"))
+    assert tracks.count() == 9
+    text = "".join(open(os.path.join(out, "collision_summary", p)).read()
+                   for p in sorted(os.listdir(os.path.join(out, "collision_summary"))) if p.startswith("part-"))
+    assert text.splitlines()[6:] == ["Timestamp: 2021-12-13 02:27:18", "Latitude: 55.223184", "Longitude: 14.244365",
+                                     "Min distance: 16.9 m"]
