@@ -108,13 +108,17 @@ def merge_latest_positions(current: DataFrame | None, new_valid: DataFrame) -> D
     return latest_positions(current.select(*LATEST_COLUMNS).unionByName(update.select(*LATEST_COLUMNS)))
 
 
-def vessel_name_history(valid: DataFrame, slice_seconds: int = 600) -> DataFrame:
-    """Runs of each ship's reported name with the period each name was in use.
+HISTORY_COLUMNS = ("mmsi", "name", "valid_from", "valid_to", "reports")
+_ORDER = ("ts", "src_file", "src_line")
 
-    Reports without a usable name are skipped and never break a run. A run's
-    valid_to is the first time of the ship's next run, NULL for the last one.
+
+def name_history_state(valid: DataFrame, slice_seconds: int = 600) -> DataFrame:
+    """Name runs with their first and last report position (the stored form of the history).
+
+    Columns: the history columns plus _first and _last, structs of
+    (ts, src_file, src_line) of the run's first and last report.
     """
-    order = ["ts", "src_file", "src_line"]
+    order = list(_ORDER)
     named = (
         valid.select("mmsi", *order, F.trim(F.col("name")).alias("name"))
         .where(F.col("name").isNotNull() & (F.col("name") != ""))
@@ -122,12 +126,67 @@ def vessel_name_history(valid: DataFrame, slice_seconds: int = 600) -> DataFrame
     prev = with_previous(named, ["mmsi"], order, ["name"], slice_seconds)
     flagged = prev.withColumn("_start", F.col("prev_name").isNull() | (F.col("prev_name") != F.col("name")))
     numbered = running_count(flagged, ["mmsi"], order, "_start", "_run", slice_seconds)
+    pos = F.struct(*order)
     runs = numbered.groupBy("mmsi", "_run").agg(
-        F.min("ts").alias("valid_from"), F.first("name").alias("name"), F.count(F.lit(1)).alias("reports")
-    )
+        F.min(pos).alias("_first"), F.max(pos).alias("_last"),
+        F.first("name").alias("name"), F.count(F.lit(1)).alias("reports"),
+    ).withColumn("valid_from", F.col("_first.ts"))
     # The next run's first time closes the run before it.
     closes = runs.select("mmsi", (F.col("_run") - 1).alias("_run"), F.col("valid_from").alias("valid_to"))
-    return runs.join(closes, ["mmsi", "_run"], "left").select("mmsi", "name", "valid_from", "valid_to", "reports")
+    return runs.join(closes, ["mmsi", "_run"], "left").select(*HISTORY_COLUMNS, "_first", "_last")
+
+
+def vessel_name_history(valid: DataFrame, slice_seconds: int = 600) -> DataFrame:
+    """Runs of each ship's reported name with the period each name was in use.
+
+    Reports without a usable name are skipped and never break a run. A run's
+    valid_to is the first time of the ship's next run, NULL for the last one.
+    """
+    return name_history_state(valid, slice_seconds).select(*HISTORY_COLUMNS)
+
+
+def merge_name_history(state: DataFrame | None, batch_valid: DataFrame, all_valid: DataFrame,
+                       slice_seconds: int = 600) -> DataFrame:
+    """Merge a batch of valid reports into a stored name history (slowly changing table).
+
+    For ships whose new reports all come after their open run, the batch's
+    own runs are appended: the open run is extended when the first new run
+    keeps its name, and closed at the first new run otherwise. Ships that
+    receive a report older than their open run's last one are rebuilt from
+    their valid reports in `all_valid` (the reports up to and including the
+    batch). The result equals the history built from all reports at once.
+    """
+    batch_state = name_history_state(batch_valid, slice_seconds)
+    if state is None:
+        return batch_state
+    open_runs = state.where(F.col("valid_to").isNull())
+    touched = batch_state.groupBy("mmsi").agg(F.min("_first").alias("_bfirst"))
+    late = touched.join(open_runs.select("mmsi", "_last"), "mmsi").where(F.col("_bfirst") <= F.col("_last")).select("mmsi")
+    rebuilt = name_history_state(all_valid.join(late, "mmsi", "left_semi"), slice_seconds)
+    fresh = batch_state.join(late, "mmsi", "left_anti")
+    fresh_ships = fresh.select("mmsi").distinct()
+    first_new = fresh.groupBy("mmsi").agg(F.min(F.struct("_first", "name", "reports", "_last", "valid_to")).alias("_n"))
+    stitched_open = open_runs.join(first_new, "mmsi").select(
+        "mmsi", "name", "valid_from",
+        F.when(F.col("_n.name") == F.col("name"), F.col("_n.valid_to")).otherwise(F.col("_n._first.ts")).alias("valid_to"),
+        (F.col("reports") + F.when(F.col("_n.name") == F.col("name"), F.col("_n.reports")).otherwise(F.lit(0)))
+        .alias("reports"),
+        "_first",
+        F.when(F.col("_n.name") == F.col("name"), F.col("_n._last")).otherwise(F.col("_last")).alias("_last"),
+        F.col("_n._first").alias("_nfirst"), (F.col("_n.name") == F.col("name")).alias("_same"),
+    )
+    # The first new run disappears when it only extended the open run.
+    absorbed = stitched_open.where("_same").select("mmsi", F.col("_nfirst").alias("_first"))
+    new_runs = fresh.join(absorbed, ["mmsi", "_first"], "left_anti")
+    kept = state.join(late, "mmsi", "left_anti").join(
+        open_runs.join(fresh_ships, "mmsi").select("mmsi", "_first"), ["mmsi", "_first"], "left_anti")
+    cols = [*HISTORY_COLUMNS, "_first", "_last"]
+    return (
+        kept.select(*cols)
+        .unionByName(stitched_open.select(*cols))
+        .unionByName(new_runs.select(*cols))
+        .unionByName(rebuilt.select(*cols))
+    )
 
 
 IDENTITY_FIELDS = ("name", "ship_type", "callsign", "imo", "destination")

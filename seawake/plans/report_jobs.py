@@ -60,9 +60,13 @@ def run_latest_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_vessel_name_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Name history of every ship, stored as a table."""
-    history = validation.vessel_name_history(valid_table(spark, folder))
-    return _store(spark, history, run_folder(spark, "vessel_name_history"))
+    """Name history of every ship, kept as a slowly changing table merged in delivery order."""
+    out = run_folder(spark, "vessel_name_history")
+    valid = valid_table(spark, folder)
+    first, second = delivery_halves(spark, folder, valid)
+    state = _store(spark, validation.merge_name_history(None, first, first), out and f"{out}/v1")
+    state = _store(spark, validation.merge_name_history(state, second, valid), out and f"{out}/v2")
+    return state.select(*validation.HISTORY_COLUMNS)
 
 
 def run_vessel_latest_identity(spark: SparkSession, folder: str) -> DataFrame:

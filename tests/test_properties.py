@@ -239,3 +239,35 @@ def test_id_conflicts_undecided_by_extremes(spark):
     df = spark.createDataFrame(rows, "mmsi long, e long, lat double, lon double").withColumn("ts", F.timestamp_seconds("e"))
     got = {r["mmsi"]: r["conflict_minutes"] for r in conflicts.mmsi_conflicts(df).collect()}
     assert got == {219000001: 1}
+
+
+def test_name_history_merge_equals_a_full_rebuild(spark):
+    from seawake.operators import validation
+
+    rnd = random.Random(10)
+    rows = []
+    for s in range(4):
+        name = "ALPHA"
+        for i in range(60):
+            if rnd.random() < 0.15:
+                name = rnd.choice(["ALPHA", "BRAVO", " CHARLIE ", "DELTA"])
+            rows.append((219000000 + s, T0 + i * 30 + rnd.randrange(5), f"f{i % 7}", i,
+                         rnd.choice([name, name, None, "  "])))
+    df = spark.createDataFrame(rows, "mmsi long, e long, src_file string, src_line long, name string") \
+        .withColumn("ts", F.timestamp_seconds("e")).drop("e")
+    whole = validation.vessel_name_history(df)
+    # Three batches: by file, so later batches hold reports older than earlier ones.
+    batches = [df.where(F.col("src_file").isin(*files)) for files in (["f0", "f1", "f2"], ["f3", "f4"], ["f5", "f6"])]
+    state, seen = None, None
+    for b in batches:
+        seen = b if seen is None else seen.unionByName(b)
+        state = materialize(validation.merge_name_history(state, b, seen))
+    merged = state.select(*validation.HISTORY_COLUMNS)
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, whole.collect()))
+    # In time order, batch by batch, without late reports.
+    state, seen = None, None
+    for lo in range(0, 60, 20):
+        b = df.where(F.col("src_line").between(lo, lo + 19))
+        seen = b if seen is None else seen.unionByName(b)
+        state = materialize(validation.merge_name_history(state, b, seen))
+    assert sorted(map(tuple, state.select(*validation.HISTORY_COLUMNS).collect())) == sorted(map(tuple, whole.collect()))
