@@ -80,7 +80,8 @@ def run_closest_encounter(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_top_encounters(spark: SparkSession, folder: str) -> DataFrame:
     """The ten closest ping pairs, also written as a CSV file with a header."""
-    top = encounters.top_encounters(encounter_table(spark, folder), 10)
+    # Ten rows: computed once, then written and returned.
+    top = materialize(encounters.top_encounters(encounter_table(spark, folder), 10))
     out = run_folder(spark, "top_encounters")
     if out is not None:
         write_small_csv(top, out)
@@ -89,7 +90,7 @@ def run_top_encounters(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_event_trajectories(spark: SparkSession, folder: str) -> DataFrame:
     """Both ships' tracks around the event, also written as CSV ordered by ship and time."""
-    tracks_df = plan_detection(read_reports(spark, folder)).trajectories
+    tracks_df = materialize(plan_detection(read_reports(spark, folder)).trajectories)
     out = run_folder(spark, "event_trajectories")
     if out is not None:
         write_sorted_csv(tracks_df, out, "mmsi", "ts", "lat", "lon")
@@ -98,7 +99,7 @@ def run_event_trajectories(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_collision_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The event summary row, also written as the summary text file."""
-    summary = collision_summary(encounters.closest_encounter(encounter_table(spark, folder)))
+    summary = materialize(collision_summary(encounters.closest_encounter(encounter_table(spark, folder))))
     out = run_folder(spark, "collision_summary")
     if out is not None:
         write_summary(summary, out)
