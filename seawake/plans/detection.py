@@ -8,6 +8,7 @@ derived from those same two tables, so all outputs describe one event.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -21,6 +22,8 @@ from seawake.operators.tracks import event_trajectories
 from seawake.sources.reports import read_reports_csv
 from seawake.sources.sinks import write_small_csv, write_sorted_csv, write_summary
 
+log = logging.getLogger(__name__)
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a table once and cut its lineage.
@@ -117,6 +120,8 @@ def detect_collision(reports: DataFrame, output_dir: str | None = None,
     run = plan_detection(reports, cleaning, encounter_rules)
     if output_dir is not None:
         write_outputs(run, output_dir)
+        counts = run.counts.first()
+        log.info("clean pings: %d, encounters: %d", counts["clean_pings"], counts["encounters"])
     return run.event, run
 
 

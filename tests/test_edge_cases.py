@@ -195,3 +195,12 @@ def test_track_lookup_matches_clean_pings(spark, sf001):
     direct = clean.where((F.col("mmsi") == 219000042) & (F.unix_seconds("ts") >= 1639094400)
                          & (F.unix_seconds("ts") < 1639180800))
     assert lookup.exceptAll(direct).count() == 0 and direct.exceptAll(lookup).count() == 0
+
+
+def test_missing_saved_files_fail_clearly(spark, scratch):
+    from seawake.sources.sinks import require_path
+
+    with pytest.raises(FileNotFoundError):
+        read_trajectories(spark, os.path.join(scratch, "nothing-here"))
+    with pytest.raises(FileNotFoundError):
+        require_path(spark, os.path.join(scratch, "no-summary"), "summary file")
