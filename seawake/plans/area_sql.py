@@ -18,7 +18,7 @@ AREA_MEMBERSHIP_SQL = f"""
 SELECT v.src_file, v.src_line, v.mmsi, v.ts, a.area_id,
        {haversine_sql('v.lat', 'v.lon', 'a.centre_lat', 'a.centre_lon', '3440.065e0')} AS dist_nm
 FROM ({VALID_REPORTS_SQL}) v JOIN watch_areas a
-  ON v.ts >= CAST(a.starts_at AS TIMESTAMP) AND (a.ends_at IS NULL OR v.ts < CAST(a.ends_at AS TIMESTAMP))
+  ON epoch(v.ts) >= epoch(a.starts_at) AND (a.ends_at IS NULL OR epoch(v.ts) < epoch(a.ends_at))
 WHERE {haversine_sql('v.lat', 'v.lon', 'a.centre_lat', 'a.centre_lon', '3440.065e0')} <= a.radius_nm
 """
 
@@ -36,7 +36,7 @@ h AS (
   FROM i JOIN ({FIND_ENCOUNTERS_SQL}) e
     ON e.mmsi_1 = least(i.mmsi_a, i.mmsi_b) AND e.mmsi_2 = greatest(i.mmsi_a, i.mmsi_b)
   WHERE i.occurred_at IS NOT NULL
-    AND abs(epoch(e.time_1) - epoch(CAST(i.occurred_at AS TIMESTAMP))) <= 7200
+    AND abs(epoch(e.time_1) - epoch(i.occurred_at)) <= 7200
 ),
 b AS (SELECT incident_id, min(dist_m) AS min_dist_m, arg_min(time_1, (dist_m, time_1, time_2)) AS closest_time
       FROM h GROUP BY incident_id)
@@ -46,19 +46,19 @@ FROM i LEFT JOIN b USING (incident_id)
 
 INCIDENT_TRACKS_SQL = f"""
 WITH s AS (
-  SELECT DISTINCT incident_id, CAST(occurred_at AS TIMESTAMP) AS t, m AS mmsi
+  SELECT DISTINCT incident_id, epoch(occurred_at) AS t, m AS mmsi
   FROM (SELECT incident_id, occurred_at, unnest([mmsi_a, mmsi_b]) AS m FROM incident_reports)
   WHERE occurred_at IS NOT NULL AND m IS NOT NULL
 )
 SELECT s.incident_id, v.mmsi, v.ts, v.lat, v.lon, v.sog, v.cog, v.nav_status
 FROM s JOIN ({VALID_REPORTS_SQL}) v ON v.mmsi = s.mmsi
-WHERE abs(epoch(v.ts) - epoch(s.t)) <= 3600
+WHERE abs(epoch(v.ts) - s.t) <= 3600
 """
 
 AREA_CLEAN_PINGS_SQL = f"""
 WITH t AS (
   SELECT a.area_id, r.* FROM ({REPORTS_SQL}) r JOIN watch_areas a
-    ON r.ts >= CAST(a.starts_at AS TIMESTAMP) AND (a.ends_at IS NULL OR r.ts < CAST(a.ends_at AS TIMESTAMP))
+    ON epoch(r.ts) >= epoch(a.starts_at) AND (a.ends_at IS NULL OR epoch(r.ts) < epoch(a.ends_at))
   WHERE r.mmsi IS NOT NULL AND r.lat IS NOT NULL AND NOT isnan(r.lat) AND r.lon IS NOT NULL AND NOT isnan(r.lon)
     AND r.sog IS NOT NULL AND NOT isnan(r.sog) AND r.mmsi BETWEEN 200000000 AND 799999999
     AND r.mobile_type IN ('Class A', 'Class B') AND r.lat BETWEEN 50 AND 70 AND r.lon BETWEEN 5 AND 35

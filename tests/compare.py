@@ -16,7 +16,7 @@ TABLES = ("ais_reports", "feed_files", "watch_areas", "incident_reports")
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET TimeZone = 'Asia/Kolkata'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
@@ -42,7 +42,7 @@ def duck_frame(con: duckdb.DuckDBPyConnection, sql: str) -> pd.DataFrame:
         t = str(typ).upper()
         q = f'"{name}"'
         if t.startswith("TIMESTAMP"):
-            exprs.append(f"epoch_us(CAST({q} AS TIMESTAMP)) / 1e6 AS {q}")
+            exprs.append(f"epoch_us({q}) / 1e6 AS {q}")
         elif t == "DATE":
             exprs.append(f"CAST({q} AS VARCHAR) AS {q}")
         else:
