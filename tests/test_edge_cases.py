@@ -34,6 +34,7 @@ def test_report_time_parsing_is_strict_and_zone_free(spark):
 
 def test_csv_reader_binds_by_position(spark, scratch):
     path = os.path.join(scratch, "feed-2021-12-13-0000.csv")
+    # A made-up delivered line with an extra trailing field and a text value in a number field.
     with open(path, "w") as f:
         f.write("# Timestamp,Type of mobile,MMSI,Latitude,Longitude,Navigational status,ROT,SOG,COG,Heading,"
                 "IMO,Callsign,Name,Ship type\n")
