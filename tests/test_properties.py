@@ -271,3 +271,15 @@ def test_name_history_merge_equals_a_full_rebuild(spark):
         seen = b if seen is None else seen.unionByName(b)
         state = materialize(validation.merge_name_history(state, b, seen))
     assert sorted(map(tuple, state.select(*validation.HISTORY_COLUMNS).collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_jump_walk_on_the_tables_equals_a_sequential_walk(spark, sf001):
+    from seawake.operators import cleaning
+    from seawake.sources.reports import read_reports
+
+    geo = cleaning.geofenced_reports(read_reports(spark, sf001))
+    pdf = geo.select("mmsi", F.unix_seconds("ts").alias("e"), "lat", "lon").toPandas()
+    expect = sequential_walk(pdf, 45.0)
+    got = sorted((r[0], r[1], r[2], r[3]) for r in jumps.iterative_jump_removal(geo, materialize)
+                 .select("mmsi", F.unix_seconds("ts"), "lat", "lon").collect())
+    assert got == expect and len(got) < len(pdf)
