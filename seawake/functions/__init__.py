@@ -1,0 +1 @@
+"""Column expressions: distances, grid keys and UTC calendar units."""

@@ -1,0 +1 @@
+"""Spark ML models trained on the cleaned tracks and encounters."""

@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, encounter search, tracks, rollups, areas, incidents, graphs."""

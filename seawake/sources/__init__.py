@@ -1,0 +1 @@
+"""Readers and writers: raw reports, result files, incremental landing."""

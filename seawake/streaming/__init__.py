@@ -1,0 +1 @@
+"""Structured Streaming jobs over delivered report files."""
