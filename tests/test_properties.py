@@ -283,3 +283,20 @@ def test_jump_walk_on_the_tables_equals_a_sequential_walk(spark, sf001):
     got = sorted((r[0], r[1], r[2], r[3]) for r in jumps.iterative_jump_removal(geo, materialize)
                  .select("mmsi", F.unix_seconds("ts"), "lat", "lon").collect())
     assert got == expect and len(got) < len(pdf)
+
+
+def test_pair_counts_per_minute_equal_brute_force(spark):
+    rules = EncounterRules()
+    df = random_pings(spark, 11, spread=0.02)
+    got = {r["time_bucket"]: r for r in encounters.candidates_per_bucket(df, rules).collect()}
+    pdf = df.withColumn("e", F.unix_seconds("ts")).toPandas()
+    pdf = pdf[(pdf.sog >= rules.min_sog_kn) & pdf.cog.notna()].drop_duplicates(
+        ["mmsi", "e", "lat", "lon", "sog", "cog", "name"])
+    close = brute_encounters(df.withColumn("ts", F.unix_seconds("ts")).toPandas(),
+                             replace(rules, min_course_diff=-1.0, min_sog_kn=rules.min_sog_kn))
+    for bucket, g in pdf.groupby(pdf.e // 60):
+        n = g.groupby("mmsi").size()
+        assert got[bucket]["pings"] == len(g)
+        assert got[bucket]["all_pairs"] == (len(g) ** 2 - (n ** 2).sum()) // 2
+        near = sum(1 for k in close if k[2] // 60 == bucket)
+        assert near <= got[bucket]["grid_candidates"] <= got[bucket]["all_pairs"]
