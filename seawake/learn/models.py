@@ -98,7 +98,9 @@ def encounter_incident_classifier(encounters: DataFrame, matches: DataFrame, inc
         .select(F.least("mmsi_a", "mmsi_b").alias("mmsi_1"), F.greatest("mmsi_a", "mmsi_b").alias("mmsi_2"))
         .distinct().withColumn("label", F.lit(1.0))
     )
-    data = pair_features(encounters).join(positives, ["mmsi_1", "mmsi_2"], "left").na.fill(
+    # Courses reported as NaN make some course features NaN; the model reads them as 0.
+    features = pair_features(encounters).na.fill(0.0, subset=list(PAIR_FEATURES))
+    data = features.join(positives, ["mmsi_1", "mmsi_2"], "left").na.fill(
         {"label": 0.0}).withColumn("split", _split(F.concat_ws("-", "mmsi_1", "mmsi_2")))
     # Positives are rare: weight the classes by the overall positive rate (one number).
     rate = data.agg(F.avg("label")).first()[0] or 0.0
