@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seawake.plans.detection import materialize
 
-__all__ = ["WHITESPACE", "materialize", "read_table", "text_of", "with_row_number"]
+__all__ = ["WHITESPACE", "materialize", "read_table", "text_of", "version_of", "with_row_number"]
 
 # The six ASCII whitespace characters: space, and 0x09 to 0x0D.
 WHITESPACE = " \t\n\x0b\x0c\r"
@@ -30,3 +30,13 @@ def with_row_number(table: DataFrame, name: str = "row") -> DataFrame:
     only stable because the table is stored before anyone reads them.
     """
     return materialize(table.withColumn(name, F.monotonically_increasing_id()))
+
+
+def version_of(text: str) -> Column:
+    """A hash that tells apart different texts stored under one document id.
+
+    Together with the id it keys a row. Rows equal in both are the same
+    document repeated and get the same treatment.
+    """
+    return F.xxhash64(text_of(text))
+
