@@ -7,11 +7,7 @@ from pyspark.sql import functions as F
 
 from seawake.plans.detection import materialize
 
-__all__ = ["WHITESPACE", "materialize", "read_table", "text_of", "version_of", "with_row_number"]
-
-# The six ASCII whitespace characters: space, and 0x09 to 0x0D.
-WHITESPACE = " \t\n\x0b\x0c\r"
-
+__all__ = ["held_out", "materialize", "read_table", "text_of", "version_of", "with_row_number"]
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of a corpus folder."""
@@ -40,3 +36,8 @@ def version_of(text: str) -> Column:
     """
     return F.xxhash64(text_of(text))
 
+
+
+def held_out(doc_id: str) -> Column:
+    """Whether a document is kept from training: a fifth of the ids, picked by their checksum."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
