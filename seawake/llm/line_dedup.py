@@ -75,8 +75,9 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = 10, id_column:
     lines = materialize(
         keyed.select("doc", "version", F.col("text").cast("binary").alias("text")).mapInArrow(
             _hash_lines, f"doc {id_type}, version long, position int, first boolean, line binary"))
-    shared = lines.where("first").groupBy("line").agg(F.count(F.lit(1)).alias("found")).where(
-        F.col("found") >= min_documents).select("line")
+    # Stored by itself, so that Spark can split a line that very many rows hold when it joins.
+    shared = materialize(lines.where("first").groupBy("line").agg(F.count(F.lit(1)).alias("found")).where(
+        F.col("found") >= min_documents).select("line"))
     dropped = lines.join(shared, "line", "left_semi").groupBy("doc", "version").agg(
         F.collect_set("position").alias("dropped")).withColumnsRenamed({"doc": "from", "version": "of"})
     joined = keyed.join(dropped, F.col("doc").eqNullSafe(F.col("from")) & (F.col("version") == F.col("of")), "left")
