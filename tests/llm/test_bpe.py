@@ -32,7 +32,7 @@ ODD = ["", " ", "<|endoftext|>", "a<|endoftext|> b", "it's we'll 'S", "a" * 3000
 
 def test_ids_equal_the_library(vocabulary, library):
     texts = ODD + made_up_texts(5000)
-    assert Encoder(vocabulary).encode(texts) == [
+    assert list(Encoder(vocabulary).encode(texts)) == [
         e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
 
 
