@@ -105,11 +105,8 @@ class CleaningRules:
     # single task; see operators.sequence.
     slice_seconds: int = 600
     # Slices of the sequential jump walk (operators.jumps): coarser, because
-    # each slice is one pandas call and corrections travel one slice per pass.
-    walk_slice_seconds: int = 3600
-    # Ships with at most this many rows are walked whole in one pass (a proven
-    # bound on one task's input); only larger ships are sliced.
-    walk_whole_ship_rows: int = 2_000_000
+    # each slice is one call into Python.
+    walk_slice_seconds: int = 10_800
 
     def __post_init__(self) -> None:
         if not (self.lat_min <= self.lat_max and self.lon_min <= self.lon_max):

@@ -1,183 +1,196 @@
 """GPS-jump removal that judges each report against the last report kept.
 
 The walk is sequential within a ship: whether a report is kept depends on the
-last kept report before it. To avoid gathering a busy ship in one task, the
-track of a ship too big for one task (more than walk_whole_ship_rows rows;
-smaller ships are walked whole) is cut into time slices that are walked in
-parallel, each starting from an entry state (the last kept report before the
-slice). Entry states are first
-guessed as the last report of the previous non-empty slice; after each pass,
-every slice whose guessed entry differs from the exit state of its
-predecessor is walked again with the corrected entry. Slice k's entry only
-depends on slices before k, so this reaches the unique fixed point, which is
-the sequential answer; usually one correction pass suffices. Each pass is
-materialized, so lineage stays short.
+last kept report before it. To spread a busy ship over many tasks its track is
+cut into time slices, and the walk takes three passes whatever the number of
+slices:
+
+1. Each slice lists the reports it can end on, for any report the walk starts
+   from. Walks soon meet, so these are few.
+2. Each slice tells, for every report an earlier slice can end on, where the
+   walk leaves it. One small table row per slice and entry then settles, ship by
+   ship, which entry is the true one.
+3. Each slice is walked from its true entry.
+
+A report that lies long enough before a slice is within the speed limit of any
+place in the study area, so only entries from a few slices back matter.
+
+Only id, time and position pass through Python. Reports equal in these share
+their verdict, which is joined back to the reports.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seawake.config import EARTH_RADIUS_NM, CleaningRules
-from seawake.functions.geo import epoch_s, haversine
-from seawake.operators.sequence import with_previous
+from seawake.functions.geo import epoch_s
 from seawake.schema import CLEAN_COLUMNS
 
-_WALK_SCHEMA = (
-    "mmsi long, _slice long, _kind int, _e long, lat double, lon double, sog double, cog double, "
-    "nav_status string, name string, ship_type string"
-)
-_ROW_KIND, _STATE_KIND, _EXIT_KIND = 1, 0, 2
-
 # The walk runs in Python workers; ship this module's code with the task so
 # executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-
-def _haversine_nm(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
-    half_dphi = math.sin(math.radians(lat2 - lat1) / 2)
-    half_dlam = math.sin(math.radians(lon2 - lon1) / 2)
-    h = half_dphi * half_dphi + math.cos(math.radians(lat1)) * math.cos(math.radians(lat2)) * half_dlam * half_dlam
-    return EARTH_RADIUS_NM * 2 * math.asin(math.sqrt(min(h, 1.0)))
-
-
-def _speeds(e0, lat0, lon0, e1, lat1, lon1) -> np.ndarray:
-    """Implied speeds in knots between paired rows; 0 for a zero gap."""
-    half_dphi = np.sin(np.radians(lat1 - lat0) / 2)
-    half_dlam = np.sin(np.radians(lon1 - lon0) / 2)
-    h = half_dphi * half_dphi + np.cos(np.radians(lat0)) * np.cos(np.radians(lat1)) * half_dlam * half_dlam
-    dist = EARTH_RADIUS_NM * 2 * np.arcsin(np.sqrt(np.minimum(h, 1.0)))
-    gap_h = (e1 - e0) / 3600.0
-    with np.errstate(divide="ignore", invalid="ignore"):
-        return np.where(gap_h > 0, dist / np.where(gap_h > 0, gap_h, 1.0), 0.0)
-
-
-def walk_slice(pdf: pd.DataFrame, max_speed_kn: float) -> pd.DataFrame:
-    """Walk one slice in (time, lat, lon) order from its entry state; keep rows and the exit state."""
-    pdf = pdf.sort_values(["_kind", "_e", "lat", "lon"], kind="mergesort")
-    state_rows = pdf[pdf["_kind"] == _STATE_KIND]
-    rows = pdf[pdf["_kind"] == _ROW_KIND]
-    state = None
-    if len(state_rows):
-        s = state_rows.iloc[0]
-        state = (int(s["_e"]), float(s["lat"]), float(s["lon"]))
-    e = rows["_e"].to_numpy().astype(np.int64)
-    lat = rows["lat"].to_numpy(dtype=float)
-    lon = rows["lon"].to_numpy(dtype=float)
-    # Speeds from each row's direct predecessor, vectorised; the loop only
-    # recomputes a speed when the predecessor was dropped.
-    step_ok = np.ones(len(rows), dtype=bool)
-    if len(rows) > 1:
-        step_ok[1:] = _speeds(e[:-1], lat[:-1], lon[:-1], e[1:], lat[1:], lon[1:]) <= max_speed_kn
-    keep = np.zeros(len(rows), dtype=bool)
-    prev_kept = False
-    for i in range(len(rows)):
-        if state is None:
-            keep[i] = True
-        elif i > 0 and prev_kept:
-            keep[i] = step_ok[i]
+POINT = ["e", "lat", "lon"]
+
+
+class Track:
+    """One slice of a ship's distinct reports, in walking order (time, latitude, longitude)."""
+
+    def __init__(self, rows: pa.Table, limit_kn: float):
+        order = np.lexsort([rows[c].to_numpy() for c in reversed(POINT)])
+        self.e, self.lat, self.lon = (rows[c].to_numpy()[order] for c in POINT)
+        self.limit_kn, self.size = limit_kn, len(order)
+        # The report that follows each one in a walk; `size` stands for none in this slice.
+        self.following = np.arange(1, self.size + 1)
+        sound = self.reachable(self.e[:-1], self.lat[:-1], self.lon[:-1], slice(1, None))
+        self.breaks = np.flatnonzero(~sound)
+        for i in self.breaks:
+            self.following[i] = self.first_from(self.e[i], self.lat[i], self.lon[i], i + 2)
+
+    def reachable(self, e, lat, lon, rows: slice) -> np.ndarray:
+        """Whether reports imply a speed within the limit from the given ones; a gap of zero always does."""
+        p0, p1 = np.radians(lat), np.radians(self.lat[rows])
+        h = np.sin((p1 - p0) / 2) ** 2 + np.cos(p0) * np.cos(p1) * np.sin(np.radians(self.lon[rows] - lon) / 2) ** 2
+        nm = EARTH_RADIUS_NM * 2 * np.arcsin(np.sqrt(np.minimum(h, 1.0)))
+        hours = (self.e[rows] - e) / 3600.0
+        return (hours <= 0) | (nm / np.where(hours > 0, hours, 1.0) <= self.limit_kn)
+
+    def first_from(self, e, lat, lon, start: int) -> int:
+        """The first report at or after `start` that is kept after the given one."""
+        width = 16
+        while start < self.size:
+            hit = np.flatnonzero(self.reachable(e, lat, lon, slice(start, start + width)))
+            if len(hit):
+                return start + int(hit[0])
+            start, width = start + width, width * 4
+        return self.size
+
+    def ends(self) -> np.ndarray:
+        """For each report, the last one kept when a walk starts on it."""
+        end = np.where(self.following < self.size, self.following, np.arange(self.size))
+        while not np.array_equal(end, further := end[end]):
+            end = further
+        return end
+
+    def kept_from(self, start: int) -> np.ndarray:
+        """All reports kept by a walk that starts on `start`; sound stretches are taken whole."""
+        parts = []
+        while start < self.size:
+            at = np.searchsorted(self.breaks, start)
+            last = int(self.breaks[at]) if at < len(self.breaks) else self.size - 1
+            parts.append(np.arange(start, last + 1))
+            start = int(self.following[last])
+        return np.concatenate([*parts, np.empty(0, np.int64)]).astype(np.int64)
+
+    def points(self, rows: np.ndarray) -> list[pa.Array]:
+        return [pa.array(column[rows]) for column in (self.e, self.lat, self.lon)]
+
+
+def _possible_exits(limit_kn: float) -> Callable[[tuple, pa.Table], pa.Table]:
+    """Reports a slice can end on; `usual` marks the end of a walk that keeps the slice's first report."""
+    def exits(key: tuple, rows: pa.Table) -> pa.Table:
+        track = Track(rows, limit_kn)
+        ends = track.ends()
+        found = np.unique(ends)
+        return pa.table([*_repeat(key, len(found)), *track.points(found), pa.array(found == ends[0])],
+                        names=["mmsi", "slice", *POINT, "usual"])
+
+    return exits
+
+
+def _moves(limit_kn: float) -> Callable[[tuple, pa.Table], pa.Table]:
+    """For each entry into a slice, where the walk leaves it; an entry that no report follows stays."""
+    def moves(key: tuple, rows: pa.Table) -> pa.Table:
+        is_entry = rows["entry"].to_numpy()
+        entries, own = rows.filter(pa.array(is_entry)), rows.filter(pa.array(~is_entry))
+        if not own.num_rows:
+            entries = entries.slice(0, 0)
+        track = Track(own, limit_kn)
+        ends = track.ends()
+        left = []
+        for e, lat, lon in zip(*(entries[c].to_pylist() for c in POINT)):
+            first = track.first_from(e, lat, lon, 0)
+            at = ends[first] if first < track.size else None
+            left.append((e, lat, lon) if at is None else (track.e[at], track.lat[at], track.lon[at]))
+        columns = [pa.array([row[i] for row in left], kind) for i, kind in enumerate((pa.int64(), pa.float64(), pa.float64()))]
+        return pa.table([*_repeat(key, len(left)), *(entries[c] for c in POINT), *columns],
+                        names=["mmsi", "slice", *POINT, "to_e", "to_lat", "to_lon"])
+
+    return moves
+
+
+def _true_entries(key: tuple, rows: pa.Table) -> pa.Table:
+    """Follow one ship through its slices; rows without an entry hold a slice's usual exit."""
+    usual, moves = {}, {}
+    for number, e, lat, lon, *to in zip(*(rows[c].to_pylist() for c in ("slice", *POINT, "to_e", "to_lat", "to_lon"))):
+        if e is None:
+            usual[number] = tuple(to)
         else:
-            gap_h = (int(e[i]) - state[0]) / 3600.0
-            speed = _haversine_nm(state[1], state[2], float(lat[i]), float(lon[i])) / gap_h if gap_h > 0 else 0.0
-            keep[i] = speed <= max_speed_kn
-        prev_kept = bool(keep[i])
-        if keep[i]:
-            state = (int(e[i]), float(lat[i]), float(lon[i]))
-    kept = rows[keep]
-    first = pdf.iloc[0]
-    exit_row = pd.DataFrame([{
-        "mmsi": first["mmsi"], "_slice": first["_slice"], "_kind": _EXIT_KIND,
-        "_e": state[0] if state else None, "lat": state[1] if state else None, "lon": state[2] if state else None,
-        "sog": None, "cog": None, "nav_status": None, "name": None, "ship_type": None,
-    }])
-    out = pd.concat([kept, exit_row], ignore_index=True) if len(kept) else exit_row
-    return out.astype({"mmsi": "int64", "_slice": "int64", "_kind": "int32"})
-
-
-def _walk(data: DataFrame, entries: DataFrame, max_speed_kn: float) -> DataFrame:
-    states = entries.where(F.col("_entry").isNotNull()).select(
-        "mmsi", "_slice", F.lit(_STATE_KIND).alias("_kind"),
-        F.col("_entry._e").alias("_e"), F.col("_entry.lat").alias("lat"), F.col("_entry.lon").alias("lon"),
-    )
-    both = data.unionByName(states, allowMissingColumns=True)
-    return both.groupBy("mmsi", "_slice").applyInPandas(lambda pdf: walk_slice(pdf, max_speed_kn), _WALK_SCHEMA)
-
-
-def _first_guess(data: DataFrame, rules: CleaningRules) -> DataFrame:
-    """Guessed entry of every slice: the last report before it that looks sound on its own.
-
-    A report looks sound when its implied speed from its direct predecessor is
-    within the limit; spikes fail that test and so never become entry states.
-    """
-    with_ts = data.select("mmsi", "_slice", "_e", "lat", "lon").withColumn("ts", F.timestamp_seconds("_e"))
-    steps = with_previous(with_ts, ["mmsi"], ["ts", "lat", "lon"], ["_e", "lat", "lon"], rules.slice_seconds)
-    gap_h = (F.col("_e") - F.col("prev__e")) / F.lit(3600.0)
-    speed = F.when(gap_h > 0, haversine("prev_lat", "prev_lon", "lat", "lon", EARTH_RADIUS_NM) / gap_h).otherwise(0.0)
-    sound = steps.where(F.col("prev__e").isNull() | (speed <= F.lit(float(rules.max_implied_speed_kn))))
-    last_sound = sound.groupBy("mmsi", "_slice").agg(F.max(F.struct("_e", "lat", "lon")).alias("_exit"))
-    slices = data.select("mmsi", "_slice").distinct().join(last_sound, ["mmsi", "_slice"], "left")
-    before = Window.partitionBy("mmsi").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    return slices.select("mmsi", "_slice", F.last("_exit", ignorenulls=True).over(before).alias("_entry"))
+            moves[number, e, lat, lon] = tuple(to)
+    entries, at = [], None
+    for number in sorted(usual):
+        if at is not None:
+            entries.append((number, *at))
+        # Entries from too far back to be listed are followed by the slice's first report.
+        at = moves.get((number, *at), usual[number]) if at is not None else usual[number]
+    columns = list(zip(*entries)) or [[]] * 4
+    kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
+    return pa.table([pa.array([key[0].as_py()] * len(entries), pa.int64()), *map(pa.array, columns, kinds)],
+                    names=["mmsi", "slice", *POINT])
+
+
+def _walk(limit_kn: float) -> Callable[[tuple, pa.Table], pa.Table]:
+    """The reports of a slice kept by the walk from its entry, or from its first report without one."""
+    def walk(key: tuple, rows: pa.Table) -> pa.Table:
+        is_entry = rows["entry"].to_numpy()
+        track = Track(rows.filter(pa.array(~is_entry)), limit_kn)
+        entry = rows.filter(pa.array(is_entry)).select(POINT).to_pylist()
+        kept = track.kept_from(track.first_from(**entry[0], start=0) if entry else 0)
+        return pa.table([*_repeat(key, len(kept))[:1], *track.points(kept)], names=["mmsi", *POINT])
+
+    return walk
 
 
-def _entries_from_exits(exits: DataFrame) -> DataFrame:
-    w = Window.partitionBy("mmsi").orderBy("_slice")
-    return exits.select("mmsi", "_slice", F.lag("_exit").over(w).alias("_entry"),
-                        F.lag("_slice").over(w).alias("_pred"))
+def _repeat(key: tuple, times: int) -> list[pa.Array]:
+    return [pa.array([part.as_py()] * times, pa.int64()) for part in key]
 
 
-def iterative_jump_removal(geofenced: DataFrame, materialize, rules: CleaningRules | None = None,
-                           max_passes: int = 1000) -> DataFrame:
+def iterative_jump_removal(geofenced: DataFrame, materialize, rules: CleaningRules | None = None) -> DataFrame:
     """Reports kept by walking each ship's track against its last kept report.
 
     `geofenced` holds the reports passing the row rules through the geofence.
-    Output: the kept rows with the clean-ping columns.
+    Output: the kept rows with the clean-ping columns, their values unchanged.
     """
     rules = rules or CleaningRules()
-    rows = geofenced.select(*CLEAN_COLUMNS).withColumn("_e", epoch_s("ts")).drop("ts")
-    # Ships up to walk_whole_ship_rows rows form one slice (walked in one pass);
-    # larger ships are cut into time slices.
-    sizes = rows.groupBy("mmsi").agg(F.count(F.lit(1)).alias("_n"))
-    sliced = F.when(F.col("_n") <= F.lit(int(rules.walk_whole_ship_rows)), F.lit(0).cast("long")).otherwise(
-        F.floor(F.col("_e") / F.lit(rules.walk_slice_seconds)).cast("long"))
-    data = materialize(
-        rows.join(sizes, "mmsi").withColumn("_slice", sliced).withColumn("_kind", F.lit(_ROW_KIND)).drop("_n")
-    )
-    entries = materialize(_first_guess(data, rules).select("mmsi", "_slice", "_entry"))
-    results = materialize(_walk(data, entries, rules.max_implied_speed_kn))
-    for _ in range(max_passes):
-        exits = results.where(F.col("_kind") == _EXIT_KIND).select(
-            "mmsi", "_slice", F.struct("_e", "lat", "lon").alias("_exit"))
-        wanted = _entries_from_exits(exits)
-        differs = materialize(
-            wanted.alias("w").join(entries.alias("g"), ["mmsi", "_slice"])
-            .where(~F.col("w._entry").eqNullSafe(F.col("g._entry")))
-            .select("mmsi", "_slice", "_pred", F.col("w._entry").alias("_entry"))
-        )
-        if differs.limit(1).count() == 0:
-            break
-        # Correct a slice only when its predecessor is settled in this pass; the
-        # earliest wrong slice always is, so every pass makes progress, and
-        # exits computed from entries about to change are never copied forward.
-        moving = differs.select("mmsi", F.col("_slice").alias("_pred"))
-        changed = materialize(differs.join(moving, ["mmsi", "_pred"], "left_anti").select("mmsi", "_slice", "_entry"))
-        rerun = _walk(data.join(changed.select("mmsi", "_slice"), ["mmsi", "_slice"], "left_semi"), changed,
-                      rules.max_implied_speed_kn)
-        results = materialize(
-            results.join(changed.select("mmsi", "_slice"), ["mmsi", "_slice"], "left_anti").unionByName(rerun)
-        )
-        entries = materialize(
-            entries.join(changed.select("mmsi", "_slice"), ["mmsi", "_slice"], "left_anti").unionByName(changed)
-        )
-    else:
-        raise RuntimeError("jump removal did not reach a fixed point")
-    return results.where(F.col("_kind") == _ROW_KIND).select(
-        "mmsi", F.timestamp_seconds("_e").alias("ts"), "lat", "lon", "sog", "cog", "nav_status", "name", "ship_type"
-    )
+    limit, width = float(rules.max_implied_speed_kn), int(rules.walk_slice_seconds)
+    # Crossing the whole study area at the speed limit takes this many slices.
+    reach = math.ceil(2.001 * rules.area.radius_nm / limit * 3600 / width)
+    reports = geofenced.select(*CLEAN_COLUMNS, epoch_s("ts").cast("long").alias("e"))
+    points = materialize(reports.select("mmsi", F.floor(F.col("e") / width).alias("slice"), *POINT).distinct())
+    slices = ["mmsi", "slice"]
+    point_type = "e long, lat double, lon double"
+    exits = materialize(points.groupBy(*slices).applyInArrow(
+        _possible_exits(limit), f"mmsi long, slice long, {point_type}, usual boolean"))
+
+    later = F.explode(F.sequence(F.col("slice") + 1, F.col("slice") + reach)).alias("slice")
+    entries = exits.select("mmsi", later, *POINT, F.lit(True).alias("entry"))
+    rows = points.withColumn("entry", F.lit(False))
+    to = ["to_e", "to_lat", "to_lon"]
+    moves = rows.unionByName(entries).groupBy(*slices).applyInArrow(
+        _moves(limit), f"mmsi long, slice long, {point_type}, to_e long, to_lat double, to_lon double")
+    usual = exits.where("usual").select(*slices, *[F.col(c).alias(t) for c, t in zip(POINT, to)])
+    true_entries = moves.unionByName(usual, allowMissingColumns=True).groupBy("mmsi").applyInArrow(
+        _true_entries, f"mmsi long, slice long, {point_type}")
+
+    kept = rows.unionByName(true_entries.withColumn("entry", F.lit(True))).groupBy(*slices).applyInArrow(
+        _walk(limit), f"mmsi long, {point_type}")
+    return reports.join(kept, ["mmsi", *POINT], "left_semi").select(*CLEAN_COLUMNS)

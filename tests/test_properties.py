@@ -163,14 +163,32 @@ def test_iterative_jump_removal_equals_a_sequential_walk(spark):
     df = spark.createDataFrame(rows, "mmsi long, e long, lat double, lon double, sog double, cog double, "
                                      "nav_status string, name string, ship_type string")
     geo = df.withColumn("ts", F.timestamp_seconds("e"))
-    rules = replace(CleaningRules(), walk_slice_seconds=60, walk_whole_ship_rows=0)
+    rules = replace(CleaningRules(), walk_slice_seconds=60)
     got = sorted((r[0], r[1], r[2], r[3]) for r in jumps.iterative_jump_removal(geo.drop("e"), materialize, rules)
                  .select("mmsi", F.unix_seconds("ts"), "lat", "lon").collect())
     assert got == sequential_walk(df.toPandas(), rules.max_implied_speed_kn)
-    whole = replace(rules, walk_whole_ship_rows=10_000)
-    again = sorted((r[0], r[1], r[2], r[3]) for r in jumps.iterative_jump_removal(geo.drop("e"), materialize, whole)
-                   .select("mmsi", F.unix_seconds("ts"), "lat", "lon").collect())
-    assert again == got
+
+
+def test_jump_walk_with_two_devices_on_one_id(spark):
+    # Two devices 30 nm apart share an id over 60 slices; each time one falls silent for a while the walk may change over.
+    rnd = random.Random(12)
+    rows = [(219000000, T0 + i * 30, 55.0 + 0.5 * (i % 2) + rnd.random() * 0.001, 14.2, float("nan") if i % 7 else None)
+            for i in range(1200) if not (i % 2 == (i // 300) % 2 and 80 < i % 300 < 220)]
+    rows += rows[:50]
+    df = spark.createDataFrame(rows, "mmsi long, e long, lat double, lon double, cog double")
+    geo = df.withColumns({"ts": F.timestamp_seconds("e"), "sog": F.lit(9.0), "nav_status": F.lit("Moored"),
+                          "name": F.lit("  X "), "ship_type": F.lit("")})
+    stored = []
+    result = jumps.iterative_jump_removal(geo.drop("e"), lambda t: stored.append(t) or materialize(t),
+                                          replace(CleaningRules(), walk_slice_seconds=600)).toPandas()
+    got = sorted((r.mmsi, int(r.ts.timestamp()), r.lat, r.lon) for r in result.itertuples())
+    expect = sequential_walk(df.toPandas(), 45.0)
+    assert len(stored) == 2 and len(got) == len(expect)
+    assert [g[2:] for g in got] == [e[2:] for e in expect] and {lat > 55.25 for _, _, lat, _ in got} == {True, False}
+    kept = {e[1:3] for e in expect}
+    nan = sum(1 for r in rows if r[1:3] in kept and r[4] is not None)
+    counted = jumps.iterative_jump_removal(geo.drop("e"), materialize).where(F.isnan("cog")).count()
+    assert counted == nan
 
 
 def test_closest_approach_equals_brute_force(spark):
