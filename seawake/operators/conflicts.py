@@ -1,87 +1,70 @@
 """Ids whose reports within one minute lie impossibly far apart.
 
-A minute of an id conflicts when two of its reports are more than max_nm
-apart. Reports are first collapsed to distinct positions per (id, minute)
-with a partial aggregation, so repeated receptions cost nothing. Most minutes
-are then decided without comparing positions pairwise: if even the corners of
-the minute's latitude/longitude box are within max_nm, no pair can exceed it
-(the farthest points of such a box are corners); if two extreme points (the
-minute's northmost, southmost, eastmost, westmost and diagonal extremes)
-already exceed it, the minute conflicts. Only minutes left undecided are
-checked pair by pair over their distinct positions.
+A minute of an id conflicts when two of its reports are more than max_nm apart.
+Positions become points on the unit sphere, where that distance is a chord, so
+nothing changes at the poles or at longitude 180. Each minute keeps the smallest
+and largest x, y and z of its points. One axis wider than the chord proves a
+conflict, and a box whose diagonal is no longer than the chord rules one out.
+Only the few minutes in between are checked pair by pair, and there only the
+points that are farther than the chord from some corner of the box.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+import math
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seawake.config import EARTH_RADIUS_NM
 from seawake.functions.geo import haversine, valid_number
 
+AXES = ("x", "y", "z")
+# Rounding of the coordinates must never decide; what is this close to the limit is checked exactly.
+SLACK = 1e-9
 
 
-def _extremes() -> dict:
-    """Sort keys whose min and max pick a minute's extreme points (actual reports)."""
-    return {
-        "s": F.struct("lat", "lon"), "w": F.struct("lon", "lat"),
-        "sw": F.struct((F.col("lat") + F.col("lon")).alias("k"), "lat", "lon"),
-        "nw": F.struct((F.col("lat") - F.col("lon")).alias("k"), "lat", "lon"),
-    }
+def usable_positions(reports: DataFrame) -> DataFrame:
+    """Reports with an id, a time and a position on the globe."""
+    return reports.where(
+        F.col("mmsi").isNotNull() & F.col("ts").isNotNull() & valid_number("lat") & valid_number("lon")
+        & F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)
+    )
+
+
+def _total(parts: list[Column]) -> Column:
+    return reduce(lambda a, b: a + b, parts)
 
 
 def conflicting_minutes(reports: DataFrame, max_nm: float = 10.0) -> DataFrame:
     """(mmsi, minute) keys whose reports include two more than max_nm apart."""
+    key = ["mmsi", "minute"]
+    lat, lon = F.radians("lat"), F.radians("lon")
     points = (
-        reports.where(
-            F.col("mmsi").isNotNull() & F.col("ts").isNotNull() & valid_number("lat") & valid_number("lon")
-            & F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)
-        )
+        usable_positions(reports)
         .select("mmsi", F.floor(F.unix_seconds("ts") / 60).cast("long").alias("minute"), "lat", "lon")
         .distinct()
+        .withColumns({"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)})
     )
-    key = ["mmsi", "minute"]
-    aggs = [F.min("lat").alias("lat_min"), F.max("lat").alias("lat_max"),
-            F.min("lon").alias("lon_min"), F.max("lon").alias("lon_max")]
-    for name, expr in _extremes().items():
-        aggs += [F.min(expr).alias(f"min_{name}"), F.max(expr).alias(f"max_{name}")]
-    boxes = points.groupBy(*key).agg(*aggs)
-    corners = [("lat_min", "lon_min"), ("lat_min", "lon_max"), ("lat_max", "lon_min"), ("lat_max", "lon_max")]
-    box_max = F.greatest(*[haversine(a[0], a[1], b[0], b[1], EARTH_RADIUS_NM) for a, b in combinations(corners, 2)])
-    extremes = [(f"{m}_{n}.lat", f"{m}_{n}.lon") for n in _extremes() for m in ("min", "max")]
-    ext_max = F.greatest(*[haversine(a[0], a[1], b[0], b[1], EARTH_RADIUS_NM) for a, b in combinations(extremes, 2)])
-    decided = boxes.select(*key, "lat_min", "lat_max", "lon_min", "lon_max",
-                           box_max.alias("_box"), ext_max.alias("_ext"))
-    limit = F.lit(float(max_nm))
-    sure = decided.where(F.col("_ext") > limit).select(*key)
-    open_boxes = decided.where((F.col("_ext") <= limit) & (F.col("_box") > limit * (1 - 1e-12)))
-    # A position farther than the limit from no corner of the box is farther than
-    # the limit from no position at all: only peripheral positions can pair.
-    corner_max = F.greatest(*[haversine("lat", "lon", a, b, EARTH_RADIUS_NM) for a, b in corners])
-    undecided = (
-        points.join(open_boxes.select(*key, "lat_min", "lat_max", "lon_min", "lon_max"), key)
-        .where(corner_max > limit * (1 - 1e-12))
-        .select(*key, "lat", "lon")
-    )
-    a = undecided.select(*key, F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"))
-    b = undecided.select(*key, F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"))
-    checked = (
-        a.join(b, key)
-        .where(F.struct("lat_a", "lon_a") < F.struct("lat_b", "lon_b"))
-        .where(haversine("lat_a", "lon_a", "lat_b", "lon_b", EARTH_RADIUS_NM) > limit)
-        .select(*key).distinct()
-    )
-    return sure.unionByName(checked)
+    boxes = points.groupBy(*key).agg(*[f(a).alias(f"{a}_{n}") for a in AXES for n, f in (("min", F.min), ("max", F.max))])
+    chord = 2 * math.sin(max_nm / EARTH_RADIUS_NM / 2)
+    widths = [F.col(f"{a}_max") - F.col(f"{a}_min") for a in AXES]
+    sure = F.greatest(*widths) > chord + SLACK
+    possible = _total([w * w for w in widths]) > (chord - SLACK) ** 2
+    open_boxes = boxes.where(possible & ~sure)
+    to_corner = [F.greatest(F.col(a) - F.col(f"{a}_min"), F.col(f"{a}_max") - F.col(a)) for a in AXES]
+    outer = points.join(open_boxes, key).where(_total([d * d for d in to_corner]) > (chord - SLACK) ** 2)
+    a = outer.select(*key, F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"))
+    b = outer.select(*key, F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"))
+    checked = a.join(b, key).where(
+        (F.col("lat_a") <= F.col("lat_b"))
+        & (haversine("lat_a", "lon_a", "lat_b", "lon_b", EARTH_RADIUS_NM) > F.lit(float(max_nm))))
+    return boxes.where(sure).select(*key).unionByName(checked.select(*key).distinct())
 
 
 def mmsi_conflicts(reports: DataFrame, max_nm: float = 10.0) -> DataFrame:
     """Per id with a conflicting minute: conflict_minutes and its report count."""
     minutes = conflicting_minutes(reports, max_nm).groupBy("mmsi").agg(F.count(F.lit(1)).alias("conflict_minutes"))
-    usable = reports.where(
-        F.col("mmsi").isNotNull() & F.col("ts").isNotNull() & valid_number("lat") & valid_number("lon")
-        & F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)
-    )
-    counts = usable.groupBy("mmsi").agg(F.count(F.lit(1)).alias("reports"))
+    counts = usable_positions(reports).groupBy("mmsi").agg(F.count(F.lit(1)).alias("reports"))
     return minutes.join(counts, "mmsi").select("mmsi", "conflict_minutes", "reports")

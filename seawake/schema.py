@@ -2,57 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import (
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
-
 # The 14 fields of a delivered CSV file, bound by position; the header row is skipped.
-CSV_FIELDS = (
-    ("# Timestamp", StringType()),
-    ("Type of mobile", StringType()),
-    ("MMSI", LongType()),
-    ("Latitude", DoubleType()),
-    ("Longitude", DoubleType()),
-    ("Navigational status", StringType()),
-    ("ROT", DoubleType()),
-    ("SOG", DoubleType()),
-    ("COG", DoubleType()),
-    ("Heading", DoubleType()),
-    ("IMO", StringType()),
-    ("Callsign", StringType()),
-    ("Name", StringType()),
-    ("Ship type", StringType()),
+CSV_SCHEMA = (
+    "ts_text string, mobile_type string, mmsi long, lat double, lon double, nav_status string, rot double, "
+    "sog double, cog double, heading double, imo string, callsign string, name string, ship_type string"
 )
 
-CSV_SCHEMA = StructType([StructField(name, dtype, True) for name, dtype in CSV_FIELDS])
-
-# Normalised header -> our column name.
-CSV_RENAMES = {
-    "Timestamp": "ts_text",
-    "Type_of_mobile": "mobile_type",
-    "MMSI": "mmsi",
-    "Latitude": "lat",
-    "Longitude": "lon",
-    "Navigational_status": "nav_status",
-    "ROT": "rot",
-    "SOG": "sog",
-    "COG": "cog",
-    "Heading": "heading",
-    "IMO": "imo",
-    "Callsign": "callsign",
-    "Name": "name",
-    "Ship_type": "ship_type",
-}
-
 RAW_COLUMNS = (
     "ts_text", "mobile_type", "mmsi", "lat", "lon", "nav_status", "rot", "sog", "cog",
     "heading", "imo", "callsign", "name", "ship_type", "destination", "src_file", "src_line",
 )
 
+# The landed report table: the CSV fields plus what the landing adds.
+RAW_SCHEMA = f"{CSV_SCHEMA}, destination string, src_file string, src_line long"
+
 REPORT_COLUMNS = (
     "mmsi", "ts", "mobile_type", "lat", "lon", "nav_status", "rot", "sog", "cog", "heading",
     "imo", "callsign", "name", "ship_type", "src_file", "src_line",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seawake.schema import CSV_RENAMES, CSV_SCHEMA, REPORT_COLUMNS
+from seawake.schema import CSV_SCHEMA, RAW_SCHEMA, REPORT_COLUMNS
 
 # Layout of the report time text; the whole text must match.
 REPORT_TIME_FORMAT = "dd/MM/yyyy HH:mm:ss"
@@ -31,11 +31,6 @@ def parse_report_time(text: Column | str) -> Column:
     return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(REPORT_TIME_FORMAT + " xx"))
 
 
-def normalize_column_names(df: DataFrame) -> DataFrame:
-    """Trim names, drop a leading '# ', turn spaces into '_' (case kept)."""
-    return df.toDF(*[c.strip().replace("# ", "").replace(" ", "_") for c in df.columns])
-
-
 def read_reports_csv(spark: SparkSession, pattern: str | list[str]) -> DataFrame:
     """Scan delivered CSV files matching a path or glob into the report table.
 
@@ -45,21 +40,13 @@ def read_reports_csv(spark: SparkSession, pattern: str | list[str]) -> DataFrame
     src_file is the name of the file a row came from; src_line is not known to
     a CSV scan and is NULL.
     """
-    raw = (
+    fields = (
         spark.read.schema(CSV_SCHEMA)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("enforceSchema", True)
+        .options(header=True, mode="PERMISSIVE", enforceSchema=True, escape='"')
         .csv(pattern)
     )
-    raw = raw.select("*", F.col("_metadata.file_name").alias("src_file"))
-    named = normalize_column_names(raw)
-    named = named.select(
-        *[F.col(old).alias(new) for old, new in CSV_RENAMES.items()],
-        F.col("src_file"),
-        F.lit(None).cast("long").alias("src_line"),
-    )
-    return load_reports(named)
+    return load_reports(fields.select(
+        "*", F.col("_metadata.file_name").alias("src_file"), F.lit(None).cast("long").alias("src_line")))
 
 
 def load_reports(raw: DataFrame) -> DataFrame:
@@ -73,9 +60,14 @@ def load_reports(raw: DataFrame) -> DataFrame:
     )
 
 
+# Tables read with a fixed schema; the others describe themselves.
+SCHEMAS = {"ais_reports": RAW_SCHEMA}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A Parquet table `name` stored under `folder`."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,18 +16,22 @@ from seawake.schema import TRAJECTORY_SCHEMA
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # First two lines of the summary text file: a title and a rule of 40 '=' signs.
-SUMMARY_TITLE = "AIS COLLISION DETECTION: RESULTS"
+SUMMARY_TITLE = "Likely collision"
 SUMMARY_RULE = "=" * 40
 
 
+# Text survives unchanged: outer spaces stay, quotes are doubled, and empty text is "" where NULL is nothing.
+CSV_OPTIONS = {
+    "header": True, "timestampFormat": TIME_FORMAT, "timeZone": "UTC", "escape": '"',
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+# Stands for empty text while a file is read; no name holds this control character.
+EMPTY_TEXT = "\x01"
+
+
 def _csv_writer(df: DataFrame):
-    return (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("timestampFormat", TIME_FORMAT)
-        .option("timeZone", "UTC")
-        .option("emptyValue", "")
-    )
+    return df.write.mode("overwrite").options(**CSV_OPTIONS)
 
 
 def write_small_csv(df: DataFrame, path: str) -> None:
@@ -84,13 +88,9 @@ def read_trajectories(spark: SparkSession, path: str) -> DataFrame:
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         raise FileNotFoundError(f"no saved trajectory table at {path}")
-    return (
-        spark.read.schema(TRAJECTORY_SCHEMA)
-        .option("header", True)
-        .option("timestampFormat", TIME_FORMAT)
-        .option("timeZone", "UTC")
-        .csv(path)
-    )
+    # Spark reads "" as NULL unless it stands for another text. A name may hold a line break.
+    saved = spark.read.schema(TRAJECTORY_SCHEMA).options(**CSV_OPTIONS, multiLine=True, emptyValue=EMPTY_TEXT).csv(path)
+    return saved.withColumn("name", F.when(F.col("name") == EMPTY_TEXT, "").otherwise(F.col("name")))
 
 
 def require_path(spark: SparkSession, path: str, what: str) -> None:

@@ -14,7 +14,7 @@ from seawake.functions.geo import haversine
 from seawake.operators import cleaning, encounters, tracks
 from seawake.plans.detection import collision_summary, plan_detection, write_outputs
 from seawake.sources.reports import load_reports, parse_report_time, read_reports_csv
-from seawake.sources.sinks import read_trajectories, summary_lines
+from seawake.sources.sinks import read_trajectories, summary_lines, write_sorted_csv
 
 LAT, LON = 55.225, 14.245
 
@@ -48,6 +48,18 @@ def test_csv_reader_binds_by_position(spark, scratch):
         read_reports_csv(spark, os.path.join(scratch, "nothing-*.csv")).count()
 
 
+def test_saved_tracks_keep_names_as_they_are(spark, scratch):
+    # Made-up names with everything that a CSV file can lose.
+    names = ["  PAD ", "", None, 'SAY "AHOY"', "A, B", "TWO\nLINES", "BACK\\", "ÆRØ", "\\\"", " "]
+    rows = [(219000000 + i, n, 1639362438 + i, 55.1, float("nan"), None) for i, n in enumerate(names)]
+    tracks = spark.createDataFrame(rows, "mmsi long, name string, e long, lat double, lon double, sog double").select(
+        "mmsi", "name", F.timestamp_seconds("e").alias("ts"), "lat", "lon", "sog")
+    path = os.path.join(scratch, "tracks")
+    write_sorted_csv(tracks, path, "mmsi")
+    assert [r.name for r in read_trajectories(spark, path).orderBy("mmsi").collect()] == names
+    assert read_trajectories(spark, path).select("ts").exceptAll(tracks.select("ts")).isEmpty()
+
+
 def test_row_rule_bounds(spark):
     rows = [
         report(199999999, at(0), LAT, LON), report(200000000, at(0), LAT, LON),

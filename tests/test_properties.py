@@ -259,6 +259,18 @@ def test_id_conflicts_undecided_by_extremes(spark):
     assert got == {219000001: 1}
 
 
+def test_id_conflicts_across_the_date_line_and_near_a_pole(spark):
+    minutes = {
+        219000001: [(0.0, -179.99), (0.0, 179.99), (0.0, 0.0)],
+        219000002: [(0.0, -179.99), (0.0, 179.99)],
+        219000003: [(89.95, 0.0), (89.95, 180.0), (89.95, 90.0)],
+        219000004: [(89.8, 0.0), (89.95, 180.0)],
+    }
+    rows = [(m, T0 + i, *p) for m, points in minutes.items() for i, p in enumerate(points)]
+    df = spark.createDataFrame(rows, "mmsi long, e long, lat double, lon double").withColumn("ts", F.timestamp_seconds("e"))
+    assert {r["mmsi"] for r in conflicts.mmsi_conflicts(df).collect()} == {219000001, 219000004}
+
+
 def test_name_history_merge_equals_a_full_rebuild(spark):
     from seawake.operators import validation
 
