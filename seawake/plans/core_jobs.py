@@ -51,7 +51,7 @@ def run_folder(spark: SparkSession, name: str) -> str | None:
 
 
 def clean_table(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_pings(read_reports(spark, folder))
+    return cleaning.clean_pings(read_reports(spark, folder), materialize=materialize)
 
 
 def encounter_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,7 +161,7 @@ def run_speed_jump_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.cleaning_funnel(read_reports(spark, folder))
+    return cleaning.cleaning_funnel(read_reports(spark, folder), materialize)
 
 
 def run_excluded_service_vessels(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,7 +174,8 @@ def run_vessel_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_vessel_track_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    return tracks.track_lookup(clean_table(spark, folder), LOOKUP_MMSI,
+    """One ship's clean track; nothing is stored on the way, so its id reaches the scan."""
+    return tracks.track_lookup(cleaning.clean_pings(read_reports(spark, folder)), LOOKUP_MMSI,
                                epoch_seconds(LOOKUP_START), epoch_seconds(LOOKUP_END))
 
 

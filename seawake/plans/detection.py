@@ -80,7 +80,7 @@ def plan_detection(reports: DataFrame, cleaning: CleaningRules | None = None,
                    encounter_rules: EncounterRules | None = None, top_k: int = 10,
                    minutes: int = 10, persist: bool = True) -> DetectionRun:
     """Build every result of a run; clean pings and encounters are materialized once."""
-    clean = clean_pings(reports, cleaning)
+    clean = clean_pings(reports, cleaning, materialize if persist else None)
     if persist:
         clean = materialize(clean)
     encounters = find_encounters(clean, encounter_rules)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from seawake.operators import cleaning, encounters, tracks
+from seawake.plans.detection import materialize
 from seawake.sources.reports import read_reports
 
 
@@ -35,3 +36,17 @@ def test_ship_lookup_reaches_the_scan(spark, sf001):
     clean = cleaning.clean_pings(read_reports(spark, sf001))
     text = plan_text(tracks.track_lookup(clean, 219000042, 1639094400, 1639180800))
     assert "EqualTo(mmsi,219000042)" in text
+
+
+def test_raw_reports_are_scanned_once(spark, sf001):
+    scans = []
+
+    def stored(df):
+        scans.append(plan_text(df).count("FileScan parquet"))
+        return materialize(df)
+
+    clean = cleaning.clean_pings(read_reports(spark, sf001), materialize=stored)
+    assert scans == [1] and "FileScan" not in plan_text(clean)
+    scans.clear()
+    funnel = cleaning.cleaning_funnel(read_reports(spark, sf001), stored)
+    assert scans == [1] and plan_text(funnel).count("FileScan parquet") == 1
