@@ -223,6 +223,15 @@ def test_closest_approach_equals_brute_force(spark):
     assert math.isclose(got["cpa_m"], best[0], rel_tol=1e-9) and got["cpa_ts"].timestamp() == best[1]
 
 
+def test_only_pings_near_a_meeting_are_interpolated(spark):
+    rows = [(m, T0 + i * 30, 55.2, 14.2) for m in (219000001, 219000002, 219000003) for i in range(0, 400)]
+    clean = spark.createDataFrame(rows, "mmsi long, e long, lat double, lon double").withColumn("ts", F.timestamp_seconds("e"))
+    minute = (T0 + 6000) // 60
+    wanted = spark.createDataFrame([(219000001, minute), (219000002, minute)], "mmsi long, _minute long")
+    near = approach.pings_in_minutes(clean, wanted, 60)
+    assert near.groupBy("mmsi").count().orderBy("mmsi").collect() == [(219000001, 10), (219000002, 10)]
+
+
 def test_id_conflicts_equal_brute_force(spark):
     rnd = random.Random(9)
     rows = []
