@@ -4,7 +4,7 @@ Each job takes a session and the folder holding the Parquet tables
 (ais_reports, feed_files, watch_areas, incident_reports) and returns a
 DataFrame; none of them collects. Jobs that write files put them in a run
 folder under the session's checkpoint directory (shared storage on a
-cluster) unless a folder is given.
+cluster) and fail if there is none.
 """
 
 from __future__ import annotations
@@ -42,11 +42,11 @@ LOOKUP_END = utc(2021, 12, 11)
 DAY_FILE_PREFIX = "feed-2021-12-13"
 
 
-def run_folder(spark: SparkSession, name: str) -> str | None:
-    """A fresh folder for a run's files under the checkpoint directory, if one is set."""
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a run's files under the checkpoint directory, which all executors share."""
     base = spark.sparkContext.getCheckpointDir()
     if not base:
-        return None
+        raise ValueError("set spark.checkpoint.dir to a shared folder: this job writes files")
     return f"{base.rstrip('/')}/runs/{name}-{uuid.uuid4().hex}"
 
 
@@ -82,27 +82,21 @@ def run_top_encounters(spark: SparkSession, folder: str) -> DataFrame:
     """The ten closest ping pairs, also written as a CSV file with a header."""
     # Ten rows: computed once, then written and returned.
     top = materialize(encounters.top_encounters(encounter_table(spark, folder), 10))
-    out = run_folder(spark, "top_encounters")
-    if out is not None:
-        write_small_csv(top, out)
+    write_small_csv(top, run_folder(spark, "top_encounters"))
     return top
 
 
 def run_event_trajectories(spark: SparkSession, folder: str) -> DataFrame:
     """Both ships' tracks around the event, also written as CSV ordered by ship and time."""
     tracks_df = materialize(plan_detection(read_reports(spark, folder)).trajectories)
-    out = run_folder(spark, "event_trajectories")
-    if out is not None:
-        write_sorted_csv(tracks_df, out, "mmsi", "ts", "lat", "lon")
+    write_sorted_csv(tracks_df, run_folder(spark, "event_trajectories"), "mmsi", "ts", "lat", "lon")
     return tracks_df
 
 
 def run_collision_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The event summary row, also written as the summary text file."""
     summary = materialize(collision_summary(encounters.closest_encounter(encounter_table(spark, folder))))
-    out = run_folder(spark, "collision_summary")
-    if out is not None:
-        write_summary(summary, out)
+    write_summary(summary, run_folder(spark, "collision_summary"))
     return summary
 
 
@@ -131,8 +125,6 @@ def run_trajectory_plot_data(spark: SparkSession, folder: str) -> DataFrame:
     """Labels and end points of the ships in the saved trajectory file of a run."""
     out = run_folder(spark, "trajectory_plot_data")
     run = plan_detection(read_reports(spark, folder))
-    if out is None:
-        return tracks.track_labels(run.trajectories)
     write_outputs(run, out)
     require_path(spark, f"{out}/collision_summary", "summary file")
     return tracks.track_labels(read_trajectories(spark, f"{out}/trajectories"))

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seawake.operators import feeds, tracks, validation
 from seawake.plans.core_jobs import run_folder
 from seawake.plans.detection import materialize
 from seawake.sources.landing import ingest_new_files
 from seawake.sources.reports import read_reports, read_table
+from seawake.sources.state import StateTable
 
 
 def valid_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,9 +19,7 @@ def valid_table(spark: SparkSession, folder: str) -> DataFrame:
 def run_validate_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Reasons for every report; valid rows and the quarantine are also written."""
     reports = read_reports(spark, folder)
-    out = run_folder(spark, "validate_reports")
-    if out is not None:
-        validation.write_validated(reports, out)
+    validation.write_validated(reports, run_folder(spark, "validate_reports"))
     return validation.validate_reports(reports)
 
 
@@ -29,54 +27,33 @@ def run_dedupe_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The de-duplicated raw table, written and read back."""
     deduped = validation.dedupe_reports(read_table(spark, folder, "ais_reports"))
     out = run_folder(spark, "dedupe_reports")
-    if out is None:
-        return deduped
     deduped.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
-def delivery_halves(spark: SparkSession, folder: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows of the earlier and the later half of the deliveries (by first delivery time)."""
-    firsts = read_table(spark, folder, "feed_files").groupBy("file_name").agg(F.min("delivered_at").alias("_at"))
-    cut = firsts.agg(F.percentile_approx("_at", 0.5)).first()[0]
-    early = firsts.where(F.col("_at") <= F.lit(cut)).select(F.col("file_name").alias("src_file"))
-    return rows.join(early, "src_file", "left_semi"), rows.join(early, "src_file", "left_anti")
+def _state_table(spark: SparkSession, name: str, table: str | None) -> StateTable:
+    return StateTable(table or run_folder(spark, name))
 
 
-def _store(spark: SparkSession, df: DataFrame, path: str | None) -> DataFrame:
-    """Write a table version and continue from what was written (or keep it lazily)."""
-    if path is None:
-        return materialize(df)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def run_latest_positions(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge new report files into the latest-position table at `table` (by default a new one)."""
+    return _state_table(spark, "latest_positions", table).merge_new_files(
+        spark, valid_table(spark, folder), validation.merge_latest_positions)
 
 
-def run_latest_positions(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest positions, upserted batch by batch in delivery order into a stored table."""
-    out = run_folder(spark, "latest_positions")
-    first, second = delivery_halves(spark, folder, valid_table(spark, folder))
-    table = _store(spark, validation.merge_latest_positions(None, first), out and f"{out}/v1")
-    return _store(spark, validation.merge_latest_positions(table, second), out and f"{out}/v2")
-
-
-def run_vessel_name_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Name history of every ship, kept as a slowly changing table merged in delivery order."""
-    out = run_folder(spark, "vessel_name_history")
+def run_vessel_name_history(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge new report files into the name-history table at `table` (by default a new one)."""
     valid = valid_table(spark, folder)
-    first, second = delivery_halves(spark, folder, valid)
-    state = _store(spark, validation.merge_name_history(None, first, first), out and f"{out}/v1")
-    state = _store(spark, validation.merge_name_history(state, second, valid), out and f"{out}/v2")
+    state = _state_table(spark, "vessel_name_history", table).merge_new_files(
+        spark, valid, lambda current, new: validation.merge_name_history(current, new, valid))
     return state.select(*validation.HISTORY_COLUMNS)
 
 
-def run_vessel_latest_identity(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest static data per ship, merged batch by batch in delivery order into a stored table."""
-    out = run_folder(spark, "vessel_latest_identity")
+def run_vessel_latest_identity(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge new report files into the ship identity table at `table` (by default a new one)."""
     rows = validation.valid_raw_reports(read_table(spark, folder, "ais_reports"))
-    first, second = delivery_halves(spark, folder, rows)
-    state = _store(spark, validation.merge_vessel_identity(None, first), out and f"{out}/v1")
-    state = _store(spark, validation.merge_vessel_identity(state, second), out and f"{out}/v2")
-    return validation.identity_view(state)
+    return validation.identity_view(_state_table(spark, "vessel_latest_identity", table).merge_new_files(
+        spark, rows, validation.merge_vessel_identity))
 
 
 def run_stop_episodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +75,5 @@ def run_late_report_stats(spark: SparkSession, folder: str) -> DataFrame:
 def run_ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
     """Land every delivery in order into a fresh landing table and return it."""
     out = run_folder(spark, "ingest_new_files")
-    if out is None:
-        raise RuntimeError("incremental landing needs a checkpoint directory for its tables")
     return ingest_new_files(spark, read_table(spark, folder, "feed_files"), read_table(spark, folder, "ais_reports"),
                             f"{out}/landing", f"{out}/commits", materialize)
