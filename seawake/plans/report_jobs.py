@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seawake.operators import feeds, tracks, validation
 from seawake.plans.core_jobs import run_folder
-from seawake.plans.detection import materialize
 from seawake.sources.landing import ingest_new_files
 from seawake.sources.reports import read_reports, read_table
 from seawake.sources.state import StateTable
@@ -76,4 +75,4 @@ def run_ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
     """Land every delivery in order into a fresh landing table and return it."""
     out = run_folder(spark, "ingest_new_files")
     return ingest_new_files(spark, read_table(spark, folder, "feed_files"), read_table(spark, folder, "ais_reports"),
-                            f"{out}/landing", f"{out}/commits", materialize)
+                            f"{out}/landing", f"{out}/commits")

@@ -1,14 +1,11 @@
 """Incremental landing of delivered report files, safe to stop and restart.
 
-Deliveries are applied in delivered_at order. Each step upserts the lines of
-its files into a landing table partitioned by file, keyed by (src_file,
-src_line): a re-delivery replaces the lines it repeats and adds new ones. Only
-the partitions of the files in the step are read and rewritten (dynamic
-partition overwrite), so a step costs the size of its files, not of the
-table. After the data is written the step's deliveries are appended to a
-commit log; a restart skips committed deliveries and redoes an unfinished
-step, which the key-based upsert makes harmless. Consecutive deliveries of
-distinct files are applied together in one step.
+Deliveries are applied in delivered_at order, a bounded number of files per
+step. A step writes the full lines of its files, keyed by (src_file, src_line),
+to a folder of its own: a re-delivery replaces the lines it repeats and adds new
+ones. Appending the step's deliveries to the commit log is what switches readers
+to these files, so a stop at any moment loses and doubles nothing. A restart
+skips committed deliveries and writes an unfinished step again.
 """
 
 from __future__ import annotations
@@ -16,75 +13,66 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seawake.schema import RAW_COLUMNS
+from seawake.schema import RAW_COLUMNS, RAW_SCHEMA
 
 KEY = ["src_file", "src_line"]
+LOG_SCHEMA = "file_name string, delivery_no int, delivered_at timestamp, step int"
+FILES_PER_STEP = 200
+# Tasks that share the lines of one file when it is written.
+WRITERS_PER_FILE = 4
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet folder, created empty on first use."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(jvm_path)
+    return spark.read.schema(schema).parquet(path)
 
 
-def committed_deliveries(spark: SparkSession, log_path: str) -> set[tuple]:
-    """(file_name, delivery_no) of every committed delivery."""
-    if not _exists(spark, log_path):
-        return set()
-    return {(r["file_name"], r["delivery_no"]) for r in spark.read.parquet(log_path).collect()}
+def read_landing(spark: SparkSession, landing_path: str, log_path: str) -> DataFrame:
+    """All landed lines: of each file, those written by its latest committed step."""
+    latest = _read_folder(spark, log_path, LOG_SCHEMA).groupBy(F.col("file_name").alias("src_file")).agg(
+        F.max("step").alias("step"))
+    lines = _read_folder(spark, landing_path, f"{RAW_SCHEMA}, step int")
+    return lines.join(latest, ["src_file", "step"], "left_semi").select(*RAW_COLUMNS)
 
 
-def pending_steps(spark: SparkSession, feed_files: DataFrame, log_path: str) -> list[list[tuple]]:
+def pending_steps(feed_files: DataFrame, log: DataFrame, files_per_step: int = FILES_PER_STEP) -> list[list[tuple]]:
     """Uncommitted deliveries in delivered_at order, grouped into steps of distinct files.
 
     The delivery log holds one small row per delivered file, so it is read on
     the driver like a file listing; report rows never are.
     """
-    done = committed_deliveries(spark, log_path)
-    log = (
-        feed_files.select("file_name", "delivery_no", "delivered_at")
-        .orderBy("delivered_at", "file_name", "delivery_no").collect()
-    )
+    open_ = feed_files.join(log, ["file_name", "delivery_no"], "left_anti").select(
+        "file_name", "delivery_no", "delivered_at").orderBy("delivered_at", "file_name", "delivery_no")
     steps: list[list[tuple]] = []
-    current: list[tuple] = []
-    for r in log:
-        item = (r["file_name"], r["delivery_no"], r["delivered_at"])
-        if (item[0], item[1]) in done:
-            continue
-        if any(item[0] == c[0] for c in current):
-            steps.append(current)
-            current = []
-        current.append(item)
-    if current:
-        steps.append(current)
+    files: set[str] = set()
+    for delivery in open_.collect():
+        if not steps or delivery.file_name in files or len(files) == files_per_step:
+            steps.append([])
+            files = set()
+        steps[-1].append(tuple(delivery))
+        files.add(delivery.file_name)
     return steps
 
 
-def apply_step(spark: SparkSession, raw: DataFrame, step: list[tuple], landing_path: str, log_path: str,
-               materialize) -> None:
-    """Upsert the lines of one step's files, then record its deliveries as committed."""
-    files = sorted({s[0] for s in step})
-    lines = raw.where(F.col("src_file").isin(files)).dropDuplicates(KEY).select(*RAW_COLUMNS)
-    if _exists(spark, landing_path):
-        existing = spark.read.parquet(landing_path).where(F.col("src_file").isin(files)).select(*RAW_COLUMNS)
-        lines = existing.join(lines.select(*KEY), KEY, "left_anti").unionByName(lines)
-    # Cut lineage from the partitions about to be overwritten.
-    merged = materialize(lines)
-    (
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("src_file").parquet(landing_path)
-    )
-    records = spark.createDataFrame([(f, n, t) for f, n, t in step],
-                                    "file_name string, delivery_no int, delivered_at timestamp")
+def apply_step(spark: SparkSession, raw: DataFrame, deliveries: list[tuple], landing_path: str, log_path: str) -> None:
+    """Write the lines of one step's files, then commit its deliveries."""
+    step = (_read_folder(spark, log_path, LOG_SCHEMA).agg(F.max("step")).first()[0] or 0) + 1
+    records = spark.createDataFrame([(*d, step) for d in deliveries], LOG_SCHEMA)
+    files = F.broadcast(records.select(F.col("file_name").alias("src_file")))  # at most files_per_step rows
+    new = raw.join(files, "src_file", "left_semi").dropDuplicates(KEY).select(*RAW_COLUMNS)
+    landed = read_landing(spark, landing_path, log_path).join(files, "src_file", "left_semi")
+    lines = landed.join(new.select(*KEY), KEY, "left_anti").unionByName(new)
+    lines.repartition("src_file", F.col("src_line") % WRITERS_PER_FILE).write.mode("overwrite").partitionBy(
+        "src_file").parquet(f"{landing_path}/step={step}")
     records.coalesce(1).write.mode("append").parquet(log_path)
 
 
-def ingest_new_files(spark: SparkSession, feed_files: DataFrame, raw: DataFrame, landing_path: str,
-                     log_path: str, materialize, max_steps: int | None = None) -> DataFrame:
-    """Apply pending deliveries (all, or at most max_steps) and return the landing table."""
-    for i, step in enumerate(pending_steps(spark, feed_files, log_path)):
-        if max_steps is not None and i >= max_steps:
-            break
-        apply_step(spark, raw, step, landing_path, log_path, materialize)
-    if not _exists(spark, landing_path):
-        return spark.createDataFrame([], raw.select(*RAW_COLUMNS).schema)
-    return spark.read.parquet(landing_path).select(*RAW_COLUMNS)
+def ingest_new_files(spark: SparkSession, feed_files: DataFrame, raw: DataFrame, landing_path: str, log_path: str,
+                     max_steps: int | None = None, files_per_step: int = FILES_PER_STEP) -> DataFrame:
+    """Apply pending deliveries (all, or at most max_steps steps) and return the landing table."""
+    steps = pending_steps(feed_files, _read_folder(spark, log_path, LOG_SCHEMA), files_per_step)
+    for deliveries in steps[:max_steps]:
+        apply_step(spark, raw, deliveries, landing_path, log_path)
+    return read_landing(spark, landing_path, log_path)
