@@ -28,8 +28,9 @@ def _split(col: str, test_percent: int = 25) -> F.Column:
 
 def movement_features(reports: DataFrame) -> DataFrame:
     """Per ship: speed distribution, stillness, activity and spatial spread."""
-    sog = F.col("sog")
-    feats = reports.where(F.col("sog").isNotNull() & ~F.isnan("sog") & (F.col("sog") < 102.2)).groupBy("mmsi").agg(
+    # From 102.2 on the value means "not available"; such reports still count as activity.
+    sog = F.when(~F.isnan("sog") & (F.col("sog") < 102.2), F.col("sog"))
+    feats = reports.groupBy("mmsi").agg(
         F.count(F.lit(1)).alias("pings"),
         F.avg(sog).alias("mean_sog"), F.stddev_pop(sog).alias("sd_sog"), F.max(sog).alias("max_sog"),
         F.percentile_approx(sog, 0.9, 1000).alias("p90_sog"),
@@ -45,7 +46,7 @@ FEATURES = ("pings", "mean_sog", "sd_sog", "max_sog", "p90_sog", "still_share",
             "lat_span", "lon_span")
 
 
-def vessel_type_classifier(valid: DataFrame, seed: int = 7) -> DataFrame:
+def vessel_type_classifier(valid: DataFrame, materialize, seed: int = 7) -> DataFrame:
     """Predicted ship type per ship; ships with a known type are split into train and test.
 
     Output: mmsi, known_type (NULL when the ship reports none), split
@@ -53,8 +54,9 @@ def vessel_type_classifier(valid: DataFrame, seed: int = 7) -> DataFrame:
     """
     types = ship_types(valid).where(~F.col("ship_type").isin(*UNKNOWN_TYPES)).withColumnRenamed(
         "ship_type", "known_type")
-    data = movement_features(valid).join(types, "mmsi", "left").withColumn(
-        "split", F.when(F.col("known_type").isNull(), F.lit("predict")).otherwise(_split("mmsi")))
+    # One row per ship, stored once for the fits and the scoring.
+    data = materialize(movement_features(valid).join(types, "mmsi", "left").withColumn(
+        "split", F.when(F.col("known_type").isNull(), F.lit("predict")).otherwise(_split("mmsi"))))
     train = data.where(F.col("split") == "train")
     indexer = StringIndexer(inputCol="known_type", outputCol="label", handleInvalid="keep").fit(train)
     model = Pipeline(stages=[

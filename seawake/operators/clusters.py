@@ -39,7 +39,8 @@ def anchorage_areas(valid: DataFrame, materialize, cell_deg: float = ANCHORAGE_C
         .select("mmsi", "lat", "lon", grid_index("lat", cell_deg).alias("cell_lat"),
                 grid_index("lon", cell_deg).alias("cell_lon"))
     )
-    busy = (
+    # Few cells, read by four branches below.
+    busy = materialize(
         at_anchor.select("cell_lat", "cell_lon", "mmsi").distinct()
         .groupBy("cell_lat", "cell_lon").agg(F.count(F.lit(1)).alias("_ships"))
         .where(F.col("_ships") >= min_ships)

@@ -47,22 +47,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, materialize, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, materialize) -> DataFrame:
     """(node, component) for every node with an edge; component = smallest node id.
 
     `edges` has long columns a and b. `materialize` computes a table once and
-    cuts its lineage. Raises if the rounds do not converge within max_rounds.
+    cuts its lineage. Rounds go on until nothing changes.
     """
     current = materialize(_normalize(edges))
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         nxt = materialize(_small_star(_large_star(current)))
-        changed = nxt.join(current, ["a", "b"], "left_anti").limit(1).count() + current.join(
-            nxt, ["a", "b"], "left_anti").limit(1).count()
+        changed = not (nxt.join(current, ["a", "b"], "left_anti").isEmpty()
+                       and current.join(nxt, ["a", "b"], "left_anti").isEmpty())
         current = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     stars = current.select(F.col("b").alias("node"), F.col("a").alias("component")).unionByName(
         current.select(F.col("a").alias("node"), F.col("a").alias("component"))
     )

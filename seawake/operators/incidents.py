@@ -85,19 +85,26 @@ def incident_vessel_mentions(incidents: DataFrame, identities: DataFrame, min_le
     Names of at least min_len characters match case-insensitively, white
     space runs counting as one space, bounded by the text ends or by
     characters that are not letters or digits. Candidates come from an
-    equi-join of the narrative's distinct words with each name's first word;
-    each candidate is then confirmed with a bounded pattern match.
+    equi-join of each name's words with the word sequences of the narratives,
+    so a common first word joins nothing by itself; each candidate is then
+    confirmed with a bounded pattern match.
     """
+    def words(text: str) -> F.Column:
+        return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+
     names = (
         identities.where(F.col("name").isNotNull() & (F.length("name") >= min_len))
         .select("mmsi", "name", normalize_text(F.col("name")).alias("_n"))
-        .withColumn("_w", F.regexp_extract("_n", WORD, 0))
-        .where(F.col("_w") != "")
+        .withColumn("_words", words("_n")).where(F.size("_words") > 0)
     )
+    longest = names.agg(F.max(F.size("_words"))).first()[0] or 1
     texts = incidents.select("incident_id", normalize_text(F.col("narrative")).alias("_t"))
-    words = texts.select("incident_id", F.explode(F.array_distinct(F.regexp_extract_all("_t", F.lit(WORD), 0)))
-                         .alias("_w"))
-    candidates = words.join(names, "_w").join(texts, "incident_id")
+    starts = texts.select("incident_id", words("_t").alias("_all")).where(F.size("_all") > 0).select(
+        "incident_id", "_all", F.explode(F.sequence(F.lit(1), F.size("_all"))).alias("_from"))
+    phrases = starts.select("incident_id", F.explode(F.transform(
+        F.sequence(F.lit(1), F.least(F.lit(longest), F.size("_all") - F.col("_from") + 1)),
+        lambda n: F.slice("_all", F.col("_from"), n))).alias("_words")).distinct()
+    candidates = phrases.join(names, "_words").join(texts, "incident_id")
     escaped = F.regexp_replace("_n", r"([\\\[\]{}()*+?.^$|])", r"\\$1")
     pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])"), escaped, F.lit(r"(?![\p{L}\p{N}])"))
     return candidates.where(F.regexp_like("_t", pattern)).select(

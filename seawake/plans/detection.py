@@ -9,7 +9,7 @@ derived from those same two tables, so all outputs describe one event.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -83,7 +83,10 @@ def plan_detection(reports: DataFrame, cleaning: CleaningRules | None = None,
     clean = clean_pings(reports, cleaning, materialize if persist else None)
     if persist:
         clean = materialize(clean)
-    encounters = find_encounters(clean, encounter_rules)
+    # The pair search is exact up to a latitude, which follows from the region kept by the cleaning rules.
+    region = cleaning or CleaningRules()
+    search = replace(encounter_rules or EncounterRules(), max_abs_lat=max(abs(region.lat_min), abs(region.lat_max)))
+    encounters = find_encounters(clean, search)
     if persist:
         encounters = materialize(encounters)
     event = closest_encounter(encounters)

@@ -13,7 +13,7 @@ from seawake.sources.reports import read_table
 
 
 def run_vessel_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    return models.vessel_type_classifier(valid_table(spark, folder))
+    return models.vessel_type_classifier(valid_table(spark, folder), materialize)
 
 
 def run_encounter_incident_classifier(spark: SparkSession, folder: str) -> DataFrame:

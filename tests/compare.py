@@ -32,7 +32,8 @@ def spark_frame(df: DataFrame) -> pd.DataFrame:
             cols.append(F.col(f.name).cast("string").alias(f.name))
         else:
             cols.append(F.col(f.name))
-    return df.select(*cols).toPandas()
+    # Collected row by row: pandas would turn NULL numbers into NaN.
+    return pd.DataFrame([tuple(r) for r in df.select(*cols).collect()], columns=df.columns, dtype=object)
 
 
 def duck_frame(con: duckdb.DuckDBPyConnection, sql: str) -> pd.DataFrame:
@@ -47,12 +48,14 @@ def duck_frame(con: duckdb.DuckDBPyConnection, sql: str) -> pd.DataFrame:
             exprs.append(f"CAST({q} AS VARCHAR) AS {q}")
         else:
             exprs.append(q)
-    return con.sql(f"SELECT {', '.join(exprs)} FROM ({sql}) s").df()
+    return pd.DataFrame(con.sql(f"SELECT {', '.join(exprs)} FROM ({sql}) s").fetchall(), columns=rel.columns, dtype=object)
 
 
 def _norm(v):
-    if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NA or v is pd.NaT:
+    if v is None:
         return None
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
     if isinstance(v, (np.floating, float)):
         return float(v)
     if isinstance(v, (np.integer, int, bool, np.bool_)):
@@ -61,7 +64,8 @@ def _norm(v):
 
 
 def _sort_key(row):
-    return tuple((0, "") if v is None else (1, round(v, 3) if isinstance(v, float) else v) for v in row)
+    return tuple((0, "") if v is None else (1, v) if isinstance(v, str) else (2, round(v, 3)) if isinstance(
+        v, (int, float)) else (3, str(v)) for v in row)
 
 
 def assert_same_rows(a: pd.DataFrame, b: pd.DataFrame, rtol: float = 1e-9, atol: float = 1e-6) -> None:
