@@ -25,7 +25,7 @@ ROUNDS = 15
 # The training sample: at most about this many texts of each language, none longer than this many characters.
 SAMPLE_TEXTS, SAMPLE_CHARACTERS = 1000, 20_000
 # A text is rejected below this share of the lowest cosine that any training text has with its centroid.
-REJECT_SHARE = 0.5
+REJECT_SHARE = 0.35
 UNDETERMINED = "und"
 # Bytes that stay in n-grams: a to z and all parts of letters outside ASCII.
 LETTERS = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
