@@ -17,23 +17,27 @@ from __future__ import annotations
 import heapq
 import json
 import os
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from seawake.llm.tables import read_table, text_of
 
 # How byte-level BPE cuts text into words before merging; merges never cross words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NEVER = np.iinfo(np.int64).max
-# Words up to this many bytes are merged by scanning for the lowest rank, longer ones with a heap.
-SCANNED_WORD = 100
+NO_MERGE = 1 << 30
+# Words of more bytes than this are merged one by one.
+LONG_WORD = 60
 # Distinct words remembered by one Python worker before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
+# Texts are cut into words in groups of about this many characters; the words take many times their space.
+CHARACTERS_AT_ONCE = 1 << 20
 
 
 def printable_bytes() -> dict[str, int]:
@@ -47,6 +51,24 @@ def printable_bytes() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+class RollingHash:
+    """64-bit hashes of any stretches of some bytes, each in a few array operations."""
+
+    BASE = 0x9E3779B97F4A7C15
+
+    def __init__(self, data: np.ndarray):
+        powers = np.full(len(data) + 1, self.BASE, np.uint64)
+        powers[0] = 1
+        self.back = np.full(len(data) + 1, pow(self.BASE, -1, 1 << 64), np.uint64)
+        self.back[0] = 1
+        np.multiply.accumulate(powers, out=powers)
+        np.multiply.accumulate(self.back, out=self.back)
+        self.sums = np.r_[np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:-1])]
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return (self.sums[ends] - self.sums[starts]) * self.back[starts]
+
+
 class Vocabulary:
     """Token bytes, merges and token spines of a byte-level BPE vocabulary."""
 
@@ -70,18 +92,33 @@ class Vocabulary:
             self.merges.setdefault(pair, (rank, merged))
             halves.setdefault(merged, (*pair, rank))
         self._prepare_pairs(size, halves)
-        # The longest token that starts with three given bytes.
-        self.longest: dict[bytes, int] = {}
-        for token in ids:
-            self.longest[token[:3]] = max(self.longest.get(token[:3], 2), len(token))
+        self.byte_ids = np.array([ids[bytes([b])] for b in range(256)])
+        self._prepare_matching()
         # Tokens that merging their own bytes would not give are never proposed unchecked.
-        self.unstable = np.array([bool(t) and i in halves and self.merge(t) != [i]
-                                  for i, t in enumerate(self.token_bytes)])
+        self.unstable = np.zeros(size, bool)
+        merged = list(halves)
+        self.unstable[merged] = [found != [i] for i, found in
+                                 zip(merged, self.merge_words([self.token_bytes[i] for i in merged]))]
+
+    def _prepare_matching(self) -> None:
+        """Hashes of all tokens, and the longest token that starts with two given bytes."""
+        tokens = list(self.ids)
+        data = np.frombuffer(b"".join(tokens), np.uint8)
+        ends = np.cumsum([len(t) for t in tokens])
+        starts = np.r_[0, ends[:-1]]
+        hashes = RollingHash(data).of(starts, ends)
+        order = np.argsort(hashes)
+        self.token_hashes, self.hashed_ids = hashes[order], np.array(list(self.ids.values()))[order]
+        if (self.token_hashes[1:] == self.token_hashes[:-1]).any():
+            raise ValueError("two tokens share a hash")
+        self.longest = np.ones(1 << 16, np.int64)
+        long = ends - starts > 1
+        np.maximum.at(self.longest, data[starts[long]].astype(np.int64) * 256 + data[starts[long] + 1],
+                      (ends - starts)[long])
 
     def _prepare_pairs(self, size: int, halves: dict[int, tuple[int, int, int]]) -> None:
-        order = sorted((a * size + b, rank) for (a, b), (rank, _) in self.merges.items())
-        self.pair_keys = np.array([k for k, _ in order], np.int64)
-        self.pair_ranks = np.array([r for _, r in order], np.int64)
+        order = sorted((a * size + b, rank, merged) for (a, b), (rank, merged) in self.merges.items())
+        self.pair_keys, self.pair_ranks, self.pair_merged = np.array(order, np.int64).T.copy()
 
         def spines(side: int) -> tuple[np.ndarray, np.ndarray]:
             """Per token the parts at one edge, outermost first, and the rank that uses each up."""
@@ -99,56 +136,107 @@ class Vocabulary:
         self.first_parts, self.first_used = spines(0)
         self.last_parts, self.last_used = spines(1)
 
+    def merge_of(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank and result of merging each pair; the rank is NEVER where no merge exists."""
+        key = left * len(self.token_bytes) + right
+        at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
+        return np.where(self.pair_keys[at] == key, self.pair_ranks[at], NEVER), self.pair_merged[at]
+
     def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether encoding the bytes of both tokens together gives the two tokens again."""
         sound = np.ones(len(left), bool)
-        size = len(self.token_bytes)
         for last, last_used in zip(self.last_parts, self.last_used):
             for first, first_used in zip(self.first_parts, self.first_used):
                 live = np.flatnonzero(sound & (last[left] >= 0) & (first[right] >= 0))
                 if not len(live):
                     break
                 a, b = left[live], right[live]
-                key = last[a] * size + first[b]
-                at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
-                rank = np.where(self.pair_keys[at] == key, self.pair_ranks[at], NEVER)
+                rank, _ = self.merge_of(last[a], first[b])
                 # Equal ranks go from left to right: the left token's own merge wins, the right one's loses.
                 crossed = (rank < last_used[a]) & (rank <= first_used[b]) & (rank < NEVER)
                 sound[live[crossed]] = False
         return sound
 
-    def propose(self, word: bytes) -> list[int]:
-        """Greedy longest match."""
-        if word in self.ids:
-            return [self.ids[word]]
-        out, at, end = [], 0, len(word)
-        while at < end:
-            size = min(self.longest.get(word[at:at + 3], 2), end - at)
-            while size > 1 and word[at:at + size] not in self.ids:
-                size -= 1
-            out.append(self.ids[word[at:at + size]])
-            at += size
+    def propose(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Greedy longest match: all tokens in order, and the number of each one's word.
+
+        The words advance side by side by one token at a time.
+        """
+        data = np.frombuffer(b"".join(words), np.uint8)
+        ends = np.cumsum([len(w) for w in words])
+        hashes = RollingHash(data)
+        at, end = np.r_[0, ends[:-1]], ends
+        places, tokens = [], []
+        while len(at):
+            next_byte = data[np.minimum(at + 1, end - 1)].astype(np.int64)
+            size = np.minimum(self.longest[data[at].astype(np.int64) * 256 + next_byte], end - at)
+            token = np.full(len(at), -1)
+            open_ = np.arange(len(at))
+            while len(open_):
+                found = hashes.of(at[open_], at[open_] + size[open_])
+                i = np.minimum(np.searchsorted(self.token_hashes, found), len(self.token_hashes) - 1)
+                hit = self.token_hashes[i] == found
+                token[open_[hit]] = self.hashed_ids[i[hit]]
+                open_ = open_[~hit]
+                size[open_] -= 1
+            places.append(at)
+            tokens.append(token)
+            at = at + size
+            at, end = at[at < end], end[at < end]
+        places = np.concatenate(places)
+        order = np.argsort(places)
+        return np.concatenate(tokens)[order], np.searchsorted(ends, places[order], side="right")
+
+    def merge_words(self, words: list[bytes]) -> list[list[int]]:
+        """The exact encoding: each word repeats its merge of lowest rank, leftmost first.
+
+        Words merge side by side, one merge each per round. Long ones would need
+        many rounds and are merged one by one.
+        """
+        out: list[list[int]] = [[]] * len(words)
+        for i, word in enumerate(words):
+            if len(word) > LONG_WORD:
+                out[i] = self.merge_long(word)
+        short = np.array([i for i, word in enumerate(words) if len(word) <= LONG_WORD], np.int64)
+        tokens = self.byte_ids[np.frombuffer(b"".join(words[i] for i in short), np.uint8)]
+        owner = np.repeat(short, [len(words[i]) for i in short])
+        rank = self._ranks(tokens, owner, np.arange(len(tokens)))
+        while len(tokens):
+            first = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
+            # Rank and place in one number, so the smallest is the leftmost merge of lowest rank.
+            best = np.minimum.reduceat((rank << 32) + np.arange(len(rank)), first)
+            done = best >= NO_MERGE << 32
+            if done.any():
+                sizes = np.diff(np.r_[first, len(tokens)])
+                finished = np.repeat(done, sizes)
+                ids, ends = tokens[finished].tolist(), np.cumsum(sizes[done]).tolist()
+                for word, start, end in zip(owner[first[done]].tolist(), [0, *ends], ends):
+                    out[word] = ids[start:end]
+                moved = np.cumsum(~finished) - 1
+                tokens, owner, rank = tokens[~finished], owner[~finished], rank[~finished]
+                best = moved[best[~done] & 0xFFFFFFFF]
+            else:
+                best &= 0xFFFFFFFF
+            if not len(best):
+                break
+            tokens[best] = self.merge_of(tokens[best], tokens[best + 1])[1]
+            stays = np.ones(len(tokens), bool)
+            stays[best + 1] = False
+            best = (np.cumsum(stays) - 1)[best]
+            tokens, owner, rank = tokens[stays], owner[stays], rank[stays]
+            changed = np.unique(np.r_[best, np.maximum(best - 1, 0)])
+            rank[changed] = self._ranks(tokens, owner, changed)
         return out
 
-    def merge(self, word: bytes) -> list[int]:
-        """The exact encoding: repeatedly apply the merge of lowest rank, leftmost first."""
-        tokens = [self.ids[word[i:i + 1]] for i in range(len(word))]
-        if len(tokens) > SCANNED_WORD:
-            return self._merge_long(tokens)
-        merges, none = self.merges, (NEVER, -1)
-        found = [merges.get(p, none) for p in zip(tokens, tokens[1:])]
-        while found and (best := min(found)) is not none:
-            i = found.index(best)
-            tokens[i:i + 2] = [best[1]]
-            del found[i]
-            if i:
-                found[i - 1] = merges.get((tokens[i - 1], tokens[i]), none)
-            if i < len(found):
-                found[i] = merges.get((tokens[i], tokens[i + 1]), none)
-        return tokens
-
-    def _merge_long(self, tokens: list[int]) -> list[int]:
-        # The same merges from a heap, so a word of a million bytes takes seconds and not days.
+    def _ranks(self, tokens: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Rank of merging each of these tokens with the next one of its word."""
+        after = np.minimum(at + 1, len(tokens) - 1)
+        rank, _ = self.merge_of(tokens[at], tokens[after])
+        return np.where((owner[at] == owner[after]) & (after > at), np.minimum(rank, NO_MERGE), NO_MERGE)
+
+    def merge_long(self, word: bytes) -> list[int]:
+        """The same merges for one word from a heap, so a word of a million bytes takes seconds and not days."""
+        tokens = self.byte_ids[np.frombuffer(word, np.uint8)].tolist()
         after = [*range(1, len(tokens)), -1]
         before = [*range(-1, len(tokens) - 1)]
         waiting = [(self.merges[p][0], i, *p) for i, p in enumerate(zip(tokens, tokens[1:])) if p in self.merges]
@@ -180,8 +268,18 @@ class Encoder:
         special = "|".join(map(regex.escape, vocabulary.special))
         self.special = regex.compile(f"({special})") if special else None
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: Iterable[str]) -> Iterator[list[int]]:
         """Token ids of each text; special tokens written out in a text get their own ids."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(text)
+            size += len(text)
+            if size >= CHARACTERS_AT_ONCE:
+                yield from self._encode_group(waiting)
+                waiting, size = [], 0
+        yield from self._encode_group(waiting)
+
+    def _encode_group(self, texts: list[str]) -> Iterator[list[int]]:
         cut = []
         for text in texts:
             words = []
@@ -192,7 +290,7 @@ class Encoder:
             self.known = {}
         known = self.known
         self._learn(list({word for words in cut for word in words if word not in known}))
-        return [[i for word in words for i in known[word]] for words in cut]
+        return ([i for word in words for i in known[word]] for words in cut)
 
     def _learn(self, words: list[str]) -> None:
         vocabulary = self.vocabulary
@@ -200,17 +298,20 @@ class Encoder:
         self.known |= {word: [i] for word, i in special.items()}
         if not words:
             return
-        proposed = [vocabulary.propose(word.encode()) for word in words]
-        sizes = np.fromiter(map(len, proposed), np.int64, len(proposed))
-        tokens = np.fromiter((i for ids in proposed for i in ids), np.int64, sizes.sum())
-        word = np.repeat(np.arange(len(words)), sizes)
+        as_bytes = [word.encode() for word in words]
+        tokens, word = vocabulary.propose(as_bytes)
         inside = np.flatnonzero(word[1:] == word[:-1])
         pairs, where = np.unique(tokens[inside] * len(vocabulary.token_bytes) + tokens[inside + 1],
                                  return_inverse=True)
         sound = vocabulary.compatible(*np.divmod(pairs, len(vocabulary.token_bytes)))
-        failed = set(word[inside[~sound[where]]].tolist()) | set(word[vocabulary.unstable[tokens]].tolist())
-        for i, (text, ids) in enumerate(zip(words, proposed)):
-            self.known[text] = vocabulary.merge(text.encode()) if i in failed else ids
+        failed = np.zeros(len(words), bool)
+        failed[word[inside[~sound[where]]]] = True
+        failed[word[vocabulary.unstable[tokens]]] = True
+        ends = np.cumsum(np.bincount(word, minlength=len(words))).tolist()
+        ids = tokens.tolist()
+        self.known |= {text: ids[start:end] for text, start, end in zip(words, [0, *ends], ends)}
+        wrong = np.flatnonzero(failed).tolist()
+        self.known |= zip([words[i] for i in wrong], vocabulary.merge_words([as_bytes[i] for i in wrong]))
 
 
 def vocabulary_path() -> str:
@@ -224,28 +325,37 @@ def share_vocabulary(spark: SparkSession, vocabulary_file: str):
         return spark.sparkContext.broadcast(Encoder(Vocabulary(file.read())))
 
 
-def token_ids(text: Column, shared) -> Column:
-    """Token ids of a text column; NULL gives NULL. `shared` comes from share_vocabulary."""
+def _encode(texts: pa.Array, encoder: Encoder) -> pa.Array:
+    ids = [np.array(found, np.int32) for found in encoder.encode(t.as_py() for t in texts if t.is_valid)]
+    valid = texts.is_valid().to_numpy(zero_copy_only=False)
+    sizes = np.zeros(len(texts), np.int64)
+    sizes[valid] = [len(found) for found in ids]
+    ends = pa.array(np.r_[0, np.cumsum(sizes)], pa.int32())
+    return pa.ListArray.from_arrays(ends, np.concatenate([*ids, np.empty(0, np.int32)]), mask=pa.array(~valid))
 
-    @F.arrow_udf(ArrayType(IntegerType()))
-    def encode(texts: pa.Array) -> pa.Array:
-        present = texts.is_valid().to_pylist()
-        found = iter(shared.value.encode([t for t in texts.to_pylist() if t is not None]))
-        return pa.array([next(found) if p else None for p in present], pa.list_(pa.int32()))
 
-    return encode(text)
+def _decode(rows: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    piece = vocabulary.token_bytes.__getitem__
+    return pa.array((b"".join(map(piece, r.values.to_numpy().tolist())).decode("utf-8", "replace")
+                     if r.is_valid else None for r in rows), pa.string())
 
 
 def decoded_text(ids: Column, shared) -> Column:
     """The text of a column of token ids; bytes that aren't UTF-8 become U+FFFD."""
+    return F.arrow_udf(lambda rows: _decode(rows, shared.value.vocabulary), StringType())(ids)
+
 
-    @F.arrow_udf(StringType())
-    def decode(rows: pa.Array) -> pa.Array:
-        piece = shared.value.vocabulary.token_bytes.__getitem__
-        return pa.array([None if r is None else b"".join(map(piece, r)).decode("utf-8", "replace")
-                         for r in rows.to_pylist()], pa.string())
+def round_trip(text: Column, shared) -> Column:
+    """(ids, decoded_text) of a text column. `shared` comes from share_vocabulary.
+
+    Both come from one function: as two, Spark would run the encoding twice.
+    """
+    @F.arrow_udf(StructType([StructField("ids", ArrayType(IntegerType())), StructField("decoded_text", StringType())]))
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        ids = _encode(texts, shared.value)
+        return pa.StructArray.from_arrays([ids, _decode(ids, shared.value.vocabulary)], ["ids", "decoded_text"])
 
-    return decode(ids)
+    return encode_and_decode(text)
 
 
 def encode_documents(documents: DataFrame, vocabulary_file: str, text_column: str = "text") -> DataFrame:
@@ -256,8 +366,8 @@ def encode_documents(documents: DataFrame, vocabulary_file: str, text_column: st
     repeated results and an empty table an empty one.
     """
     shared = share_vocabulary(documents.sparkSession, vocabulary_file)
-    encoded = documents.select(F.struct("*").alias("document"), token_ids(text_of(text_column), shared).alias("ids"))
-    return encoded.withColumn("decoded_text", decoded_text(F.col("ids"), shared))
+    encoded = documents.select(F.struct("*").alias("document"), round_trip(text_of(text_column), shared).alias("encoded"))
+    return encoded.select("document", "encoded.ids", "encoded.decoded_text")
 
 
 def run_token_digests(spark: SparkSession, folder: str, vocabulary_file: str | None = None) -> DataFrame:

@@ -4,9 +4,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from seawake.llm.bpe import Encoder, Vocabulary, encode_documents
+from seawake.llm.bpe import Encoder, Vocabulary, decoded_text, encode_documents, share_vocabulary
 
 
 @pytest.fixture(scope="module")
@@ -39,15 +40,14 @@ def test_ids_equal_the_library(vocabulary, library):
 def test_pair_check_equals_merging_both_tokens(vocabulary):
     rng = np.random.default_rng(1)
     left, right = rng.integers(0, 50256, (2, 3000))
-    expected = [vocabulary.merge(vocabulary.token_bytes[a] + vocabulary.token_bytes[b]) == [a, b]
-                for a, b in zip(left, right)]
+    joined = [vocabulary.token_bytes[a] + vocabulary.token_bytes[b] for a, b in zip(left, right)]
+    expected = [found == [a, b] for found, a, b in zip(vocabulary.merge_words(joined), left, right)]
     assert vocabulary.compatible(left, right).tolist() == expected
 
 
 def test_long_words_merge_alike(vocabulary):
-    for word in (b"a" * 99, b"thethetion" * 9, b"=-=" * 30):
-        tokens = [vocabulary.ids[bytes([b])] for b in word]
-        assert vocabulary._merge_long(tokens) == vocabulary.merge(word)
+    words = [b"a" * 59, b"thethetion" * 5, b"=-=" * 19, b"x", b"aa", *(t.encode()[:60] for t in made_up_texts(500) if t)]
+    assert vocabulary.merge_words(words) == [vocabulary.merge_long(word) for word in words]
 
 
 def test_documents_round_trip(spark, vocabulary_file, library):
@@ -57,4 +57,6 @@ def test_documents_round_trip(spark, vocabulary_file, library):
     result = {r.document.doc_id: r for r in found.collect()}
     assert [result[i].decoded_text for i in range(len(texts))] == [t or "" for t in texts]
     assert result[4].ids == library.encode(texts[4], add_special_tokens=False).ids
+    again = found.select("decoded_text", decoded_text(F.col("ids"), share_vocabulary(spark, vocabulary_file)).alias("again"))
+    assert again.where("again <> decoded_text").isEmpty()
     assert encode_documents(spark.createDataFrame([], "doc_id long, text string"), vocabulary_file).count() == 0
