@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seawake.llm.bpe import WORDS, Vocabulary, vocabulary_path
-from seawake.llm.tables import materialize, read_table, text_of
+from seawake.llm.tables import materialize, read_table, store, text_of
 
 SEQUENCE_LENGTH = 1024
 END_OF_DOCUMENT = 2
@@ -231,11 +231,20 @@ def cut_documents(documents: DataFrame, vocabulary_file: str, capacity: int = SE
 
 
 def pack_documents(documents: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
-    """Where every piece of every document goes, with a checksum of its token ids."""
-    pieces = cut_documents(documents, vocabulary_file or vocabulary_path())
-    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    """Every piece of every document with its token ids and its place in a sequence.
+
+    The columns are those of `cut_documents` with sequence_id and offset. Joining
+    the ids of a sequence's pieces in the order of their offsets gives the sequence.
+    """
+    pieces = store(cut_documents(documents, vocabulary_file or vocabulary_path()).withColumn(
+        "row", F.monotonically_increasing_id()))
+    # Only lengths are packed together, so a task never holds the ids of all its pieces. Pieces of equal
+    # length may trade places when packed again, so the places are stored before they meet the ids.
+    places = materialize(pack_pieces(pieces.select("row", "length")).drop("length"))
+    return pieces.join(places, "row").drop("row")
 
 
 def run_packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole documents table packed into sequences of 1024 tokens."""
-    return pack_documents(read_table(spark, folder, "documents"))
+    """The whole documents table packed into sequences of 1024 tokens, with a checksum of each piece's ids."""
+    packed = pack_documents(read_table(spark, folder, "documents"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seawake.plans.detection import materialize
 
-__all__ = ["held_out", "materialize", "read_table", "text_of", "version_of", "with_row_number"]
+__all__ = ["held_out", "materialize", "read_table", "store", "text_of", "version_of", "with_row_number"]
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of a corpus folder."""
@@ -19,6 +21,21 @@ def text_of(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def store(table: DataFrame) -> DataFrame:
+    """Materialize a table with large values as compressed Parquet.
+
+    The files go to a new folder under `spark.checkpoint.dir`. Without that
+    setting the table is persisted like any other.
+    """
+    spark = table.sparkSession
+    shared = spark.sparkContext.getCheckpointDir()
+    if not shared:
+        return materialize(table)
+    stored = f"{shared}/stored-{uuid4().hex}"
+    table.write.option("compression", "zstd").parquet(stored)
+    return spark.read.schema(table.schema).parquet(stored)
+
+
 def with_row_number(table: DataFrame, name: str = "row") -> DataFrame:
     """Materialize a table with a unique number per row.
 

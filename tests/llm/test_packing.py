@@ -81,7 +81,7 @@ def test_documents(spark, vocabulary_file):
         assert [r.start for r in own] == np.cumsum([0, *(r.length for r in own)])[:-1].tolist()
         assert all(r.length == 1024 for r in own[1:]) and len(own) == math.ceil(len(ids[doc]) / 1024)
     packed = pack_documents(table, vocabulary_file).collect()
-    assert len(packed) == len(pieces)
+    assert sorted((r.doc_id, r.piece, r.start, r.length, r.ids) for r in packed) == [tuple(r) for r in pieces]
     check_layout(packed)
 
 
