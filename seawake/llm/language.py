@@ -24,8 +24,10 @@ CENTROIDS_PER_LANGUAGE = 4
 ROUNDS = 15
 # The training sample: at most about this many texts of each language, none longer than this many characters.
 SAMPLE_TEXTS, SAMPLE_CHARACTERS = 1000, 20_000
-# A text is rejected below this share of the lowest cosine that any training text has with its centroid.
-REJECT_SHARE = 0.35
+# A text is rejected below this share of the lowest cosine that any training text of its length or longer
+# has with its centroid. Lengths count by powers of two: few n-grams give low cosines in any language.
+REJECT_SHARE = 0.5
+LENGTH_CLASSES = 32
 UNDETERMINED = "und"
 # Bytes that stay in n-grams: a to z and all parts of letters outside ASCII.
 LETTERS = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
@@ -45,6 +47,11 @@ def gram_counts(text: str) -> np.ndarray:
     return counts
 
 
+def length_class(counts: np.ndarray) -> np.ndarray:
+    """The power of two that the number of n-grams reaches."""
+    return np.log2(np.maximum(counts.sum(axis=-1), 1)).astype(int).clip(max=LENGTH_CLASSES - 1)
+
+
 def normalized(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-9)
 
@@ -65,22 +72,23 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray
     centroids: np.ndarray
-    least: np.ndarray
+    least: np.ndarray  # by centroid and length class
 
     def identify(self, text: str) -> tuple[str, float, bool]:
         """(language, cosine with its nearest centroid, whether that is near enough)."""
         if not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, False
-        cosines = self.centroids @ normalized(np.log1p(gram_counts(text)) * self.weights)
+        counts = gram_counts(text)
+        cosines = self.centroids @ normalized(np.log1p(counts) * self.weights)
         best = int(cosines.argmax())
         cosine = min(1.0, max(0.0, float(cosines[best])))
-        return self.languages[best], cosine, cosine >= self.least[best]
+        return self.languages[best], cosine, bool(cosine >= self.least[best, length_class(counts)])
 
 
 def train(texts: list[str], languages: list[str], seed: int = 0) -> LanguageModel:
     """Centroids from labelled texts. Without any texts every text is undetermined."""
     if not texts:
-        return LanguageModel([], np.ones(1), np.ones((0, 1)), np.ones(0))
+        return LanguageModel([], np.ones(1), np.ones((0, 1)), np.ones((0, LENGTH_CLASSES)))
     counts = np.array([gram_counts(t) for t in texts])
     weights = np.log((1 + len(texts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + np.float32(0.1)
     vectors, labels, rng = normalized(np.log1p(counts) * weights), np.array(languages), np.random.default_rng(seed)
@@ -91,7 +99,9 @@ def train(texts: list[str], languages: list[str], seed: int = 0) -> LanguageMode
         names += [language] * len(found)
         centroids.append(found)
         near = (own @ found.T).max(axis=1)
-        least += [REJECT_SHARE * float(near[near > 0].min(initial=1))] * len(found)
+        lengths, near = length_class(counts[labels == language])[near > 0], near[near > 0]
+        least += [[REJECT_SHARE * float(near[lengths >= min(length, lengths.max(initial=0))].min(initial=1))
+                   for length in range(LENGTH_CLASSES)]] * len(found)
     return LanguageModel(names, weights, np.concatenate(centroids), np.array(least))
 
 

@@ -31,6 +31,16 @@ def test_odd_texts(spark, model):
     assert train([], []).identify("text") == ("und", 0.0, False)
 
 
+def test_long_texts_of_an_unlearned_language_are_far(spark, sf001):
+    table = spark.read.parquet(os.path.join(sf001, "documents.parquet")).where("lang IS NOT NULL AND text IS NOT NULL")
+    rows = [(r.text, r.lang) for r in table.orderBy("doc_id", "text").collect()]
+    known = [r for r in rows if r[1] != "es"] + [("Re.", "fr"), ("Von.", "de")]
+    model = train(*zip(*known))
+    assert all(model.identify(text)[2] for text, _ in known if any(map(str.isalpha, text)))
+    foreign = [model.identify(text)[2] for text, lang in rows if lang == "es" and len(text) > 500]
+    assert len(foreign) > 50 and sum(foreign) < 0.05 * len(foreign)
+
+
 def test_held_out_accuracy(spark, sf001):
     truth = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "lang")
     found = run_languages(spark, sf001).join(truth, "doc_id").where("held_out")
