@@ -44,6 +44,27 @@ def is_iban(span: Column) -> Column:
     return F.length(code).between(15, 34) & (F.aggregate(characters, F.lit(0), add) == 1)
 
 
+# Characters of an account number by country, as registered under ISO 13616.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def iban_pattern() -> str:
+    """An account number of its country's length, or else of any length.
+
+    Without the length, a short word in capitals after the number would count as its last group.
+    """
+    known = "|".join(
+        rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+        + (rf" ?[A-Z0-9]{{{length % 4}}}" if length % 4 else "") for length, countries in IBAN_LENGTHS.items())
+    other = r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"(?<![A-Za-z0-9])(?:(?:{known})|{other})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Detector:
     """One kind of personal data.
@@ -73,8 +94,7 @@ DETECTORS = (
     Detector("card", "", r"[0-9](?:[ -]?[0-9])++", is_card, 0.7, "card|visa|credit|karte|carte|tarjeta"),
     Detector("phone", "+", r"\+[0-9][ ().0-9-]+[0-9]", lambda span: F.length(digits(span)).between(8, 15),
              0.6, "phone|call|tel|mobil|fax"),
-    Detector("iban", "", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-             is_iban, 0.8, "iban|account|konto|compte|cuenta"),
+    Detector("iban", "", iban_pattern(), is_iban, 0.8, "iban|account|konto|compte|cuenta"),
     # Without a country code a number is only taken for a phone number near a word that says so.
     Detector("local_phone", "0", r"(?<![0-9A-Za-z+.-])\(?0[0-9]{2,4}\)?[ /-][0-9][0-9 -]{4,9}[0-9](?![0-9])",
              lambda span: F.length(digits(span)).between(8, 12), 0.3, "phone|call|tel|mobil|fax"),

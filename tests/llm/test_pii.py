@@ -60,6 +60,18 @@ def test_checksums_and_context(spark):
     assert {r.doc_id: r.spans for r in found} == {0: "iban:5:32", 1: "", 2: "local_phone:5:18", 3: ""}
 
 
+def test_account_numbers_before_words_in_capitals(spark):
+    # Published sample numbers, not real accounts.
+    numbers = ["ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034",
+               "PL61 1090 1014 0000 0712 1981 2874", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"]
+    texts = [f"{number}{after}" for number in numbers for after in (" BIC", " BANK AG", " 12", ".", f" {numbers[0]}")]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = {r.text: r.iban for r in find_personal_data(table).select("text", "iban").collect()}
+    for text in texts:
+        number = next(n for n in numbers if text.startswith(n))
+        assert [text[s.start:s.end] for s in found[text]] == [number] + [numbers[0]] * text[len(number):].count("ES91"), text
+
+
 def test_redaction(spark):
     texts = {"Mail é a@b.org, now": "Mail é <EMAIL>, now", "+1 555 123 4567@x.example.org!": "<PHONE>!", "clean": "clean"}
     table = spark.createDataFrame([(t,) for t in texts], "text string")
