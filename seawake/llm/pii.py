@@ -72,7 +72,8 @@ class Detector:
     `hint` is text without which the pattern can't match. Patterns use possessive
     repeats, which match the same spans but never backtrack through long runs.
     A confirmed span counts if its score reaches the threshold; one of the
-    context words shortly before it adds to the score.
+    context words shortly before it, or before the list it stands in, adds to
+    the score.
     """
 
     kind: str
@@ -133,7 +134,10 @@ def _with_spans(table: DataFrame, detector: Detector) -> DataFrame:
         F.transform(matches, lambda m, i: F.length(m) + F.length(gaps[i])))))
 
     def span(match: Column, i: Column) -> Column:
-        before = F.lower(F.substring(gaps[i], -CONTEXT_CHARACTERS, CONTEXT_CHARACTERS))
+        # Earlier matches don't count as context, so one word can introduce a whole list. Every gap that
+        # matters has a character at least, so this many gaps hold enough of them.
+        near = F.slice(gaps, F.greatest(i + 2 - CONTEXT_CHARACTERS, F.lit(1)), F.least(i + 1, F.lit(CONTEXT_CHARACTERS)))
+        before = F.lower(F.substring(F.array_join(near, ""), -CONTEXT_CHARACTERS, CONTEXT_CHARACTERS))
         score = F.lit(detector.score) + F.when(before.rlike(detector.context), CONTEXT_BONUS).otherwise(0.0)
         return F.struct(
             F.lit(kind).alias("kind"), (ends[i] - F.length(match)).alias("start"), ends[i].alias("end"),

@@ -72,6 +72,16 @@ def test_account_numbers_before_words_in_capitals(spark):
         assert [text[s.start:s.end] for s in found[text]] == [number] + [numbers[0]] * text[len(number):].count("ES91"), text
 
 
+def test_lists_of_local_numbers(spark):
+    # Made-up numbers.
+    numbers = [f"030 76543{i}" for i in range(10, 22)]
+    texts = ["Tel. " + ", ".join(numbers), "No. " + ", ".join(numbers), "Tel. 030 1234567" + " and so on" * 9 + " 030 7654321"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_personal_data(table).select("document.doc_id", "text", "local_phone").collect()
+    spans = {r.doc_id: [r.text[s.start:s.end] for s in r.local_phone] for r in found}
+    assert spans == {0: numbers, 1: [], 2: ["030 1234567"]}
+
+
 def test_redaction(spark):
     texts = {"Mail é a@b.org, now": "Mail é <EMAIL>, now", "+1 555 123 4567@x.example.org!": "<PHONE>!", "clean": "clean"}
     table = spark.createDataFrame([(t,) for t in texts], "text string")
