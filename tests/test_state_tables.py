@@ -28,3 +28,17 @@ def test_files_merged_one_at_a_time(spark, sf001, scratch, job):
     whole = job(spark, folder, os.path.join(scratch, "at-once"))
     assert sorted(map(str, merged.collect())) == sorted(map(str, whole.collect())) and merged.count() > 0
     assert sorted(map(str, job(spark, folder, table).collect())) == sorted(map(str, whole.collect()))
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_file_cut_short_and_then_whole(spark, sf001, scratch, job):
+    raw = read_table(spark, sf001, "ais_reports").dropDuplicates(["src_file", "src_line"])
+    file, lines = raw.groupBy("src_file").agg(F.max("src_line")).orderBy(F.desc("max(src_line)"), "src_file").first()
+    whole = raw.where(F.col("src_file") == file)
+    cut = whole.where(F.col("src_line") <= lines // 3)
+    table = os.path.join(scratch, "table")
+    for name, reports in (("first", cut), ("both", cut.unionByName(whole))):
+        reports.write.parquet(os.path.join(scratch, name, "ais_reports.parquet"))
+        merged = job(spark, os.path.join(scratch, name), table)
+    at_once = job(spark, os.path.join(scratch, "both"), os.path.join(scratch, "at-once"))
+    assert sorted(map(str, merged.collect())) == sorted(map(str, at_once.collect())) and merged.count() > 0
