@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,9 @@ PIECES_PER_TASK = 200_000
 # Fillings tried for one document, and steps of the search before the best packing so far is taken.
 FILLINGS_PER_STEP = 4
 SEARCH_STEPS = 4_000
+# Runs of white space from this length on are encoded apart.
+LONG_SPACE = 10_000
+SPACES = regex.compile(rf"\s{{{LONG_SPACE},}}")
 
 # A packing: fillings (lengths that share a sequence) and how many sequences repeat each.
 Packing = list[tuple[tuple[int, ...], int]]
@@ -185,12 +189,42 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH,
     return pieces.repartition(tasks).mapInArrow(pack, f"{columns}, sequence_id long, offset long")
 
 
+class Tokenizer:
+    """A byte-level BPE vocabulary as ranks, which tiktoken encodes quickest.
+
+    Its word pattern looks ahead at the end of white space and gives up on runs of
+    about a million characters. Such a run is one word but for its last character,
+    which belongs to what follows, so long runs are merged by themselves.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        ranks, self.special = vocabulary.ids, vocabulary.special
+        self.words = tiktoken.Encoding("words", pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens=self.special)
+        self.whole = tiktoken.Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        """Token ids; special tokens written out in a text get their own ids."""
+        if len(text) < LONG_SPACE or not SPACES.search(text):
+            return self.words.encode(text, allowed_special="all")
+        ids = []
+        for part in regex.split("(" + "|".join(map(regex.escape, self.special)) + ")", text) if self.special else [text]:
+            if part in self.special:
+                ids.append(self.special[part])
+                continue
+            start = 0
+            for run in SPACES.finditer(part):
+                end = run.end() - (run.end() < len(part))
+                ids += self.words.encode_ordinary(part[start:run.start()])
+                ids += self.whole.encode_ordinary(part[run.start():end])
+                start = end
+            ids += self.words.encode_ordinary(part[start:])
+        return ids
+
+
 def share_tokenizer(spark: SparkSession, vocabulary_file: str):
-    """Broadcast a byte-level BPE vocabulary as ranks, which tiktoken encodes quickest."""
+    """Broadcast a tokenizer, read once by the driver."""
     with open(vocabulary_file, encoding="utf-8") as file:
-        vocabulary = Vocabulary(file.read())
-    return spark.sparkContext.broadcast(tiktoken.Encoding(
-        "documents", pat_str=WORDS.pattern, mergeable_ranks=vocabulary.ids, special_tokens=vocabulary.special))
+        return spark.sparkContext.broadcast(Tokenizer(Vocabulary(file.read())))
 
 
 def cut_documents(documents: DataFrame, vocabulary_file: str, capacity: int = SEQUENCE_LENGTH,
@@ -209,7 +243,7 @@ def cut_documents(documents: DataFrame, vocabulary_file: str, capacity: int = SE
         for batch in batches:
             rows, numbers, starts, lengths, ids = [], [], [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
-                tokens = np.array([*shared.value.encode(text, allowed_special="all"), END_OF_DOCUMENT], "<u4")
+                tokens = np.array([*shared.value.encode(text), END_OF_DOCUMENT], "<u4")
                 ends = range(len(tokens) % capacity or capacity, len(tokens) + 1, capacity) \
                     if len(tokens) > capacity else [len(tokens)]
                 start = 0

@@ -103,21 +103,21 @@ DETECTORS = (
 KINDS = tuple(d.kind for d in DETECTORS)
 
 
-def running_totals(numbers: Column) -> Column:
-    """Sums up to each element of a non-empty array.
+def running_totals(numbers: Column, add: Callable[[Column, Column], Column] = lambda a, b: a + b) -> Column:
+    """Sums up to each element of a non-empty array; another `add` gives other totals, such as the largest so far.
 
     Appending copies an array, so totals are built in blocks: first within each
     block, then over the blocks, which stays quick for very many elements.
     """
     def totals(array: Column) -> Column:
         return F.aggregate(array, F.array().cast("array<int>"), lambda sums, x: F.concat(
-            sums, F.array(F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0)) + x)))
+            sums, F.array(add(F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0)), x))))
 
     starts = F.sequence(F.lit(1), F.size(numbers), F.lit(TOTALS_PER_BLOCK))
     blocks = F.transform(starts, lambda at: totals(F.slice(numbers, at, TOTALS_PER_BLOCK)))
     ends = totals(F.transform(blocks, lambda block: F.element_at(block, -1)))
     shifted = F.zip_with(blocks, F.concat(F.array(F.lit(0)), ends), lambda block, before: F.transform(
-        F.coalesce(block, F.array().cast("array<int>")), lambda x: x + before))
+        F.coalesce(block, F.array().cast("array<int>")), lambda x: add(x, before)))
     return F.flatten(shifted)
 
 
@@ -163,28 +163,39 @@ def find_personal_data(documents: DataFrame, text_column: str = "text") -> DataF
     return table
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with the value computed a single time however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def redact(text: Column, spans: Column) -> Column:
     """The text with each stretch of personal data replaced by its kind, like <EMAIL>.
 
-    Overlapping spans become one stretch with the kind of the first.
+    Overlapping spans become one stretch with the kind of the first. The text is
+    cut in two steps, into blocks and then inside each block, because finding a
+    place in a text takes time in proportion to what lies before it.
     """
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
-
-    def merge(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"),
-                          last["kind"].alias("kind"))
-        return F.when(last.isNotNull() & (span["start"] < last["end"]), F.concat(
-            F.slice(merged, 1, F.size(merged) - 1), F.array(joined))).otherwise(F.concat(merged, F.array(span)))
+    def replaced(ordered: Column) -> Column:
+        return once(running_totals(F.transform(ordered, lambda s: s["end"]), F.greatest), lambda ends: F.concat(
+            F.array_join(F.flatten(once(marks(ordered, ends), blocks)), ""),
+            F.substring(text, F.element_at(ends, -1) + 1, F.length(text))))
+
+    def marks(ordered: Column, ends: Column) -> Column:
+        # `rest` is where the stretch before this span ends; a span that starts earlier belongs to it.
+        return F.transform(ordered, lambda s, i: F.struct(
+            s["start"].alias("start"), s["kind"].alias("kind"), F.when(i > 0, ends[i - 1]).otherwise(0).alias("rest")))
+
+    def blocks(found: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(found))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(found), size), lambda at: once(
+            F.slice(found, at, size), lambda block: once(
+                F.substring(text, block[0]["rest"] + 1, F.element_at(block, -1)["start"] - block[0]["rest"]),
+                lambda part: F.transform(block, lambda s: F.when(s["start"] >= s["rest"], F.concat(
+                    F.substring(part, s["rest"] - block[0]["rest"] + 1, s["start"] - s["rest"]),
+                    F.lit("<"), F.upper(s["kind"]), F.lit(">"))).otherwise("")))))
 
-    merged = F.aggregate(ordered, F.array().cast("array<struct<start:int,end:int,kind:string>>"), merge)
-
-    def part(span: Column, i: Column) -> Column:
-        begin = F.when(i > 0, merged[i - 1]["end"]).otherwise(0)
-        return F.concat(F.substring(text, begin + 1, span["start"] - begin), F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-
-    rest = F.substring(text, F.element_at(merged, -1)["end"] + 1, F.length(text))
-    return F.when(F.size(spans) > 0, F.concat(F.array_join(F.transform(merged, part), ""), rest)).otherwise(text)
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    return F.when(F.size(spans) > 0, once(ordered, replaced)).otherwise(text)
 
 
 def listed(*kinds: str) -> Column:

@@ -91,3 +91,15 @@ def test_pieces_of_many_tasks(spark):
     assert sorted(r.id for r in packed) == list(range(5000))
     check_layout(packed)
     assert pack_pieces(table.limit(0)).count() == 0
+
+
+def test_texts_with_very_long_white_space(spark, vocabulary_file):
+    """The ids are those of the tokenizers library, whatever surrounds the run."""
+    texts = [" " * 2_000_000, "\n" * 2_000_000, "Word" + " " * 1_200_000 + "word", "a\n" + "\n" * 1_000_000 + " 1 b" + "\t" * 12_000,
+             "x" + " \n" * 6_000 + "<|endoftext|> y", " " * 10_000 + "é"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    pieces = cut_documents(table, vocabulary_file).orderBy("doc_id", "piece").select("doc_id", "ids").collect()
+    expected = Tokenizer.from_file(vocabulary_file)
+    for i, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(p.ids for p in pieces if p.doc_id == i), "<u4").tolist()
+        assert ids == expected.encode(text, add_special_tokens=False).ids + [2]

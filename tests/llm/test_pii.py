@@ -1,7 +1,9 @@
 """Personal data against Python's regular expressions and plain checksum loops."""
 
+import random
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -89,6 +91,27 @@ def test_redaction(spark):
     assert {r.text: r.clean for r in found.collect()} == texts
 
 
+def test_redaction_of_many_and_overlapping_spans(spark):
+    """Against a plain loop, and quick for a text with very many matches."""
+    rng = random.Random(4)
+    text = "".join(rng.choice("ab é🙂") for _ in range(3000))
+    starts = [(rng.randrange(2900), rng.randrange(1, 60), rng.choice("xyz")) for _ in range(90)]
+    expected, end = "", 0
+    for start, size, kind in sorted(starts):
+        if start >= end:
+            expected += text[end:start] + f"<{kind.upper()}>"
+        end = max(end, start + size)
+    table = spark.createDataFrame(
+        [(text, [(k, a, a + n) for a, n, k in starts])], "text string, spans array<struct<kind:string,start:int,end:int>>")
+    assert table.select(redact(F.col("text"), F.col("spans"))).first()[0] == expected + text[end:]
+
+    # Made-up addresses.
+    many = spark.createDataFrame([(" ".join(f"user{i}@example{i}.org" for i in range(20_000)),)], "text string")
+    began = time.time()
+    found = find_personal_data(many).select(redact(F.col("text"), F.concat(*KINDS))).first()[0]
+    assert found == " ".join(["<EMAIL>"] * 20_000) and time.time() - began < 60
+
+
 def test_running_totals(spark):
     row = spark.range(1).select(running_totals(F.sequence(F.lit(1), F.lit(1234))).alias("sums")).first()
     assert row.sums == [i * (i + 1) // 2 for i in range(1, 1235)]
