@@ -27,7 +27,8 @@ def test_a_stream_without_any_result_reads_as_empty_tables(spark, tables):
     # Clean reports that meet nobody give traffic but no encounters.
     process_batch(spark, raw_table(spark, [report(A, at(0), 55.2, 14.2)]), tables, 1)
     counts = {name: read_table(spark, tables, name).count() for name in TABLE_SCHEMAS}
-    assert counts == {"clean_pings": 1, "late_rows": 0, "encounters": 0, "minute_traffic": 1, "closest_per_hour": 0}
+    assert counts == {"clean_pings": 1, "late_rows": 0, "encounters": 0, "minute_traffic": 1, "closest_per_hour": 0,
+                      "collision_warnings": 0}
 
 
 def test_a_late_report_changes_only_its_own_minute(spark, tables):
