@@ -35,8 +35,9 @@ ANCHOR = 72
 BYTES_AT_ONCE = 1 << 19
 PIECES_PER_TASK = 4000
 PIECES_PER_BATCH = 500
-# The stretches of an anchor with more different pieces than this are counted by their hashes instead, over all tasks.
+# Pieces of an anchor with more different ones than this are cut again, by anchors only this much shorter than a stretch.
 PIECES_PER_ANCHOR = 500
+CLOSE_ANCHOR = 10
 BASE = 0x9E3779B97F4A7C15
 PLACE_BITS = 24
 
@@ -84,7 +85,7 @@ def pieces_of(texts: list[bytes], length: int, anchor: int) -> tuple[np.ndarray,
 
 
 def _find_pieces(length: int, anchor: int):
-    """Arrow function from (doc, version, text) to the pieces of each text."""
+    """Arrow function from texts to the pieces of each text, with the text's other columns."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, starts, texts, held = [], [], [], 0
@@ -103,10 +104,11 @@ def _find_pieces(length: int, anchor: int):
     def found(batch: pa.RecordBatch, rows: list[int], starts: list[int], texts: list[bytes]) -> pa.RecordBatch:
         text, at, count, anchors, whole = pieces_of(texts, length, anchor)
         row = pa.array(np.array(rows, np.int64)[text])
+        others = [name for name in batch.schema.names if name != "text"]
         return pa.RecordBatch.from_arrays(
-            [batch.column("doc").take(row), batch.column("version").take(row),
+            [*(batch.column(name).take(row) for name in others),
              pa.array((np.array(starts, np.int64)[text] + at).astype(np.int32)), pa.array(count.astype(np.int32)),
-             pa.array(anchors), pa.array(whole)], names=["doc", "version", "at", "count", "anchor", "whole"])
+             pa.array(anchors), pa.array(whole)], names=[*others, "at", "count", "anchor", "whole"])
 
     return find
 
@@ -223,10 +225,7 @@ def drop_repeated_passages(documents: DataFrame, length: int = PASSAGE, id_colum
     # Found anew for each use: that takes less than storing and reading them.
     pieces = texts.mapInArrow(_find_pieces(length, ANCHOR),
                               f"doc {doc}, version long, at int, count int, anchor long, whole long")
-    shared = materialize(pieces.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("times"), F.min("whole").alias("low"), F.max("whole").alias("high")).where(
-        "times > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed")))
-    found = store(pieces.join(shared, "anchor"))
+    found = store(pieces.join(_shared_anchors(pieces), "anchor"))
 
     # Under anchors with different pieces, those that occur once are open. The others are there to be compared.
     place = F.struct("doc", "version", "at", "count")
@@ -253,25 +252,43 @@ def drop_repeated_passages(documents: DataFrame, length: int = PASSAGE, id_colum
         "doc", "version", F.col("at").alias("start"), (F.col("at") + F.col("count") + length - 1).alias("end"))
     spans = whole.unionByName(indexed)
     if not compared.where(F.col("kinds") > PIECES_PER_ANCHOR).isEmpty():
-        spans = spans.unionByName(_count_stretches(cut.where(F.col("kinds") > PIECES_PER_ANCHOR), length))
+        spans = spans.unionByName(_cut_again(cut.where(F.col("kinds") > PIECES_PER_ANCHOR), doc, length))
     spans = spans.groupBy(F.col("doc").alias("from"), F.col("version").alias("of")).agg(
         F.collect_list(F.struct("start", "end")).alias("spans"))
     joined = texts.join(spans, same_text(spans), "left").select("doc", "text", _without_spans("text", "spans").alias("cut"))
     return joined.select(F.col("doc").alias("doc_id"), "text", "cut.kept", "cut.removed")
 
 
-def _count_stretches(pieces: DataFrame, length: int) -> DataFrame:
+def _shared_anchors(pieces: DataFrame) -> DataFrame:
+    """Anchors that occur more than once, and whether their pieces differ."""
+    return materialize(pieces.groupBy("anchor").agg(
+        F.count(F.lit(1)).alias("times"), F.min("whole").alias("low"), F.max("whole").alias("high")).where(
+        "times > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed")))
+
+
+def _cut_again(pieces: DataFrame, doc: str, length: int) -> DataFrame:
     """Repeated stretches of anchors that too many different pieces share for one task.
 
-    Their single stretches are counted by hash, so copies add up in every task before they meet.
+    This is how the edges of a very common passage look: the same bytes, each time
+    followed by others. Anchors nearly as long as a stretch tell most of them apart.
+    What is left differs in a few bytes only, and its stretches are counted by hash,
+    so copies add up in every task before they meet.
     """
-    stretches = materialize(pieces.select("doc", "version", "at", "unique", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.col("count") - 1), lambda i: F.unhex(F.md5(F.substring(F.col("bytes"), i + 1, F.lit(length))))
-    )).alias("i", "digest")))
+    closer = pieces.select("doc", "version", F.col("at").alias("base"), "unique", "bytes", F.col("bytes").alias("text")).mapInArrow(
+        _find_pieces(length, length - CLOSE_ANCHOR),
+        f"doc {doc}, version long, base int, unique boolean, bytes binary, at int, count int, anchor long, whole long")
+    found = store(closer.join(_shared_anchors(closer), "anchor"))
+    stretches = materialize(found.where("mixed").select("doc", "version", "unique", "base", "at", F.posexplode(F.transform(
+        F.sequence(F.lit(1), F.col("count")),
+        lambda i: F.unhex(F.md5(F.substring(F.col("bytes"), F.col("at") + i, F.lit(length)))))).alias("i", "digest")))
     repeated = materialize(stretches.groupBy("digest").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("digest"))
-    start = F.col("at") + F.col("i")
-    return stretches.where("unique").join(repeated, "digest", "left_semi").select(
-        "doc", "version", start.alias("start"), (start + length).alias("end"))
+
+    def spans(table: DataFrame, first, count) -> DataFrame:
+        start = F.col("base") + first
+        return table.where("unique").select("doc", "version", start.alias("start"), (start + count + length - 1).alias("end"))
+
+    return spans(found.where("NOT mixed"), F.col("at"), F.col("count")).unionByName(
+        spans(stretches.join(repeated, "digest", "left_semi"), F.col("at") + F.col("i"), F.lit(1)))
 
 
 def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
