@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
-TABLES = ("ais_reports", "feed_files", "watch_areas", "chart_areas", "incident_reports")
+TABLES = ("ais_reports", "feed_files", "watch_areas", "chart_areas", "incident_reports", "weather_observations")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
