@@ -278,16 +278,22 @@ def _cut_again(pieces: DataFrame, doc: str, length: int) -> DataFrame:
         _find_pieces(length, length - CLOSE_ANCHOR),
         f"doc {doc}, version long, base int, unique boolean, bytes binary, at int, count int, anchor long, whole long")
     found = store(closer.join(_shared_anchors(closer), "anchor"))
-    stretches = materialize(found.where("mixed").select("doc", "version", "unique", "base", "at", F.posexplode(F.transform(
-        F.sequence(F.lit(1), F.col("count")),
-        lambda i: F.unhex(F.md5(F.substring(F.col("bytes"), F.col("at") + i, F.lit(length)))))).alias("i", "digest")))
+    # Equal pieces count once. They hold only repeated stretches; the single ones are compared with them by stretch.
+    kinds = materialize(found.where("mixed").groupBy("anchor", "whole").agg(
+        F.count(F.lit(1)).alias("times"), F.min(F.struct("doc", "version", "unique", "base", "at", "count", "bytes")).alias("one")))
+    stretches = materialize(kinds.select("one.*", (F.col("times") == 1).alias("single")).select(
+        "doc", "version", "base", "at", (F.col("unique") & F.col("single")).alias("unique"), F.posexplode(F.transform(
+            F.sequence(F.lit(1), F.col("count")),
+            lambda i: F.unhex(F.md5(F.substring(F.col("bytes"), F.col("at") + i, F.lit(length)))))).alias("i", "digest")))
     repeated = materialize(stretches.groupBy("digest").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("digest"))
 
     def spans(table: DataFrame, first, count) -> DataFrame:
         start = F.col("base") + first
         return table.where("unique").select("doc", "version", start.alias("start"), (start + count + length - 1).alias("end"))
 
+    several = found.where("mixed").join(kinds.where("times > 1").select("anchor", "whole"), ["anchor", "whole"], "left_semi")
     return spans(found.where("NOT mixed"), F.col("at"), F.col("count")).unionByName(
+        spans(several, F.col("at"), F.col("count"))).unionByName(
         spans(stretches.join(repeated, "digest", "left_semi"), F.col("at") + F.col("i"), F.lit(1)))
 
 
