@@ -136,12 +136,12 @@ def run_daily_closest_encounters(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_vessel_mean_speed(spark: SparkSession, folder: str) -> DataFrame:
     rules = CleaningRules()
-    return cleaning.vessel_mean_speed(cleaning.stage(read_reports(spark, folder), "status", rules), rules)
+    return cleaning.vessel_mean_speed(cleaning.stage(read_reports(spark, folder), "status", rules, materialize), rules)
 
 
 def run_implied_speeds(spark: SparkSession, folder: str) -> DataFrame:
     rules = CleaningRules()
-    geo = cleaning.geofenced_reports(read_reports(spark, folder), rules)
+    geo = materialize(cleaning.geofenced_reports(read_reports(spark, folder), rules).select("mmsi", "ts", "lat", "lon"))
     return cleaning.with_implied_speed(geo, rules).select(
         "mmsi", "ts", "lat", "lon", "prev_ts", "prev_lat", "prev_lon", "step_nm", "step_hours",
         "implied_speed_kn",
@@ -158,7 +158,8 @@ def run_cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_excluded_service_vessels(spark: SparkSession, folder: str) -> DataFrame:
     rules = CleaningRules()
-    return cleaning.excluded_service_vessels(cleaning.stage(read_reports(spark, folder), "min_speed", rules), rules)
+    return cleaning.excluded_service_vessels(
+        cleaning.stage(read_reports(spark, folder), "min_speed", rules, materialize), rules)
 
 
 def run_vessel_labels(spark: SparkSession, folder: str) -> DataFrame:

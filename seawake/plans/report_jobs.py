@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seawake.operators import feeds, tracks, validation
 from seawake.plans.core_jobs import run_folder
+from seawake.plans.detection import materialize
 from seawake.sources.landing import ingest_new_files
 from seawake.sources.reports import read_reports, read_table
 from seawake.sources.state import StateTable
@@ -56,11 +57,13 @@ def run_vessel_latest_identity(spark: SparkSession, folder: str, table: str | No
 
 
 def run_stop_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    return tracks.stop_episodes(valid_table(spark, folder))
+    return tracks.stop_episodes(materialize(valid_table(spark, folder).select(
+        "mmsi", "ts", "src_file", "src_line", "lat", "lon", "sog", "nav_status")))
 
 
 def run_nav_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    return tracks.nav_status_transitions(valid_table(spark, folder))
+    return tracks.nav_status_transitions(materialize(valid_table(spark, folder).select(
+        "mmsi", "ts", "src_file", "src_line", "nav_status")))
 
 
 def run_feed_completeness(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from seawake.operators import cleaning, encounters, tracks
+from seawake.plans import core_jobs, report_jobs, track_jobs
 from seawake.plans.detection import materialize
 from seawake.sources.reports import read_reports
 
@@ -50,3 +53,20 @@ def test_raw_reports_are_scanned_once(spark, sf001):
     scans.clear()
     funnel = cleaning.cleaning_funnel(read_reports(spark, sf001), stored)
     assert scans == [1] and plan_text(funnel).count("FileScan parquet") == 1
+
+
+@pytest.mark.parametrize("module,job", [
+    (report_jobs, "run_stop_episodes"), (report_jobs, "run_nav_status_transitions"), (track_jobs, "run_mmsi_conflicts"),
+    (core_jobs, "run_implied_speeds"), (core_jobs, "run_speed_jump_flags"), (core_jobs, "run_vessel_mean_speed"),
+    (core_jobs, "run_excluded_service_vessels"), (track_jobs, "run_probable_same_ship"),
+])
+def test_jobs_scan_the_raw_reports_once(spark, sf001, monkeypatch, module, job):
+    scans = []
+
+    def stored(df):
+        scans.append(plan_text(df).count("FileScan parquet"))
+        return materialize(df)
+
+    monkeypatch.setattr(module, "materialize", stored)
+    result = getattr(module, job)(spark, sf001)
+    assert sum(scans) == 1 and "FileScan" not in plan_text(result)
