@@ -23,9 +23,11 @@ def _documents(table: DataFrame, columns: list[str], text: Column | None = None)
     """
     fields = {name: F.col(f"document.`{name}`") for name in columns}
     if text is not None:
-        fields["text"] = text
+        # A column of its own first: next to an alias `text`, lambdas in the expression would read that alias.
+        table = table.withColumn("new_text", text)
+        fields["text"] = F.col("new_text")
         if "n_chars" in fields:
-            fields["n_chars"] = F.length(text).cast("long")
+            fields["n_chars"] = F.length("new_text").cast("long")
     return table.select(*(value.alias(name) for name, value in fields.items()))
 
 

@@ -26,7 +26,13 @@ ROUNDS = 15
 SAMPLE_TEXTS, SAMPLE_CHARACTERS = 1000, 20_000
 # A text is rejected below this share of the lowest cosine that any training text of its length or longer
 # has with its centroid. Lengths count by powers of two: few n-grams give low cosines in any language.
-REJECT_SHARE = 0.5
+# From 2^LONG_CLASS n-grams on, length no longer matters. Below 2^WORD_CLASS, a word or two, there is too
+# little to go by, so any likeness is enough.
+REJECT_SHARE, LONG_CLASS, WORD_CLASS = 0.5, 8, 5
+ANY_LIKENESS = 1e-6
+# Some training texts carry the wrong label. So clusters with less than this share of a language's texts
+# make no centroid, and this share of the lowest cosines of long texts sets no limit.
+MIN_CLUSTER_SHARE, STRAY_SHARE = 0.03, 0.02
 LENGTH_CLASSES = 32
 UNDETERMINED = "und"
 # Bytes that stay in n-grams: a to z and all parts of letters outside ASCII.
@@ -67,6 +73,16 @@ def clusters(vectors: np.ndarray, count: int, rng: np.random.Generator) -> np.nd
     return centroids
 
 
+def reject_limits(lengths: np.ndarray, cosines: np.ndarray) -> list[float]:
+    """The least cosine for each length class, from the classes and cosines of a language's training texts."""
+    long = np.sort(cosines[lengths >= LONG_CLASS])
+    usual = long[int(STRAY_SHARE * len(long))] if len(long) else 1.0
+    short = lengths < LONG_CLASS
+    return [ANY_LIKENESS] * WORD_CLASS + [
+        REJECT_SHARE * float(cosines[short & (lengths >= min(length, lengths.max(initial=0)))].min(initial=usual))
+        for length in range(WORD_CLASS, LENGTH_CLASSES)]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
@@ -96,12 +112,12 @@ def train(texts: list[str], languages: list[str], seed: int = 0) -> LanguageMode
     for language in sorted(set(languages)):
         own = vectors[labels == language]
         found = clusters(own, CENTROIDS_PER_LANGUAGE, rng)
+        members = np.bincount((own @ found.T).argmax(axis=1), minlength=len(found))
+        found = found[members >= MIN_CLUSTER_SHARE * len(own)]
         names += [language] * len(found)
         centroids.append(found)
         near = (own @ found.T).max(axis=1)
-        lengths, near = length_class(counts[labels == language])[near > 0], near[near > 0]
-        least += [[REJECT_SHARE * float(near[lengths >= min(length, lengths.max(initial=0))].min(initial=1))
-                   for length in range(LENGTH_CLASSES)]] * len(found)
+        least += [reject_limits(length_class(counts[labels == language])[near > 0], near[near > 0])] * len(found)
     return LanguageModel(names, weights, np.concatenate(centroids), np.array(least))
 
 

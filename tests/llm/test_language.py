@@ -45,3 +45,17 @@ def test_held_out_accuracy(spark, sf001):
     truth = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "lang")
     found = run_languages(spark, sf001).join(truth, "doc_id").where("held_out")
     assert found.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
+
+
+@pytest.mark.parametrize("left_out", ["de", "en", "es", "fr"])
+def test_no_language_passes_for_another(spark, data_root, left_out):
+    table = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet")).where("length(text) < 20000 AND lang IS NOT NULL")
+    rows = [(r.text, r.lang) for r in table.where("doc_id % 4 = 0").orderBy("doc_id").collect() if any(map(str.isalpha, r.text))]
+    known = [r for r in rows[::2] if r[1] != left_out]
+    model = train(*zip(*known))
+    foreign = [model.identify(text)[2] for text, lang in rows if lang == left_out and len(text) > 500]
+    assert len(foreign) > 50 and sum(foreign) < 0.05 * len(foreign)
+    # Texts of learned languages stay, one-word texts included.
+    stay = [model.identify(text)[2] for text, lang in rows[1::2] if lang != left_out]
+    short = [model.identify(text)[2] for text, lang in rows[1::2] if lang != left_out and len(text.split()) == 1]
+    assert sum(stay) > 0.99 * len(stay) and (not short or sum(short) >= 0.9 * len(short))
