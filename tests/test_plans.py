@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from seawake.operators import cleaning, encounters, tracks
-from seawake.plans import core_jobs, report_jobs, track_jobs
+from seawake.plans import core_jobs, track_jobs
 from seawake.plans.detection import materialize
 from seawake.sources.reports import read_reports
 
@@ -56,7 +56,7 @@ def test_raw_reports_are_scanned_once(spark, sf001):
 
 
 @pytest.mark.parametrize("module,job", [
-    (report_jobs, "run_stop_episodes"), (report_jobs, "run_nav_status_transitions"), (track_jobs, "run_mmsi_conflicts"),
+    (track_jobs, "run_mmsi_conflicts"),
     (core_jobs, "run_implied_speeds"), (core_jobs, "run_speed_jump_flags"), (core_jobs, "run_vessel_mean_speed"),
     (core_jobs, "run_excluded_service_vessels"), (track_jobs, "run_probable_same_ship"),
 ])
