@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from builders import at, raw_table, report
 
@@ -56,3 +58,10 @@ def test_delivered_again_lines_appear_once(spark, tables):
     process_batch(spark, raw_table(spark, lines + lines), tables, 1)
     assert read_table(spark, tables, "clean_pings").count() == 4
     assert [r[1:] for r in rows(spark, tables, "minute_traffic")] == [(4, 1)]
+
+
+def test_each_batch_keeps_one_folder_a_day(spark, tables):
+    process_batch(spark, raw_table(spark, [report(A, at(3600 * hour), 55.2, 14.2) for hour in (0, 3, 6)]), tables, 0)
+    for name in ("clean_pings", "minute_traffic"):
+        assert len([f for f in os.listdir(f"{tables.path(name)}/batch=0") if "=" in f]) == 1
+    assert len(rows(spark, tables, "minute_traffic")) == 3
