@@ -10,7 +10,7 @@ from seawake.operators.cleaning import clean_pings
 from seawake.operators.encounters import find_encounters
 from seawake.plans.core_jobs import run_folder
 from seawake.plans.detection import materialize
-from seawake.sources.reports import read_reports, read_table
+from seawake.sources.reports import distinct_lines, read_reports, read_table
 from seawake.sources.sinks import write_sorted_csv
 from seawake.streaming.reports import row_level_clean
 
@@ -59,7 +59,7 @@ def run_monthly_safety_report(spark: SparkSession, folder: str) -> DataFrame:
     clean = materialize(clean_pings(reports, materialize=materialize))
     encounters = materialize(find_encounters(clean))
     pairs = materialize(rollups.ship_pair_encounters(encounters))
-    moving = row_level_clean(reports).dropDuplicates(["src_file", "src_line"])
+    moving = distinct_lines(row_level_clean(reports))
     report = materialize(safety_report(
         pairs,
         approach.closest_approach(pairs, clean),

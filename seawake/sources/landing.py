@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seawake.schema import RAW_COLUMNS, RAW_SCHEMA
+from seawake.sources.reports import LINE_KEY, distinct_lines
 
-KEY = ["src_file", "src_line"]
 LOG_SCHEMA = "file_name string, delivery_no int, delivered_at timestamp, step int"
 FILES_PER_STEP = 200
 # Tasks that share the lines of one file when it is written.
@@ -61,9 +61,9 @@ def apply_step(spark: SparkSession, raw: DataFrame, deliveries: list[tuple], lan
     step = (_read_folder(spark, log_path, LOG_SCHEMA).agg(F.max("step")).first()[0] or 0) + 1
     records = spark.createDataFrame([(*d, step) for d in deliveries], LOG_SCHEMA)
     files = F.broadcast(records.select(F.col("file_name").alias("src_file")))  # at most files_per_step rows
-    new = raw.join(files, "src_file", "left_semi").dropDuplicates(KEY).select(*RAW_COLUMNS)
+    new = distinct_lines(raw.join(files, "src_file", "left_semi")).select(*RAW_COLUMNS)
     landed = read_landing(spark, landing_path, log_path).join(files, "src_file", "left_semi")
-    lines = landed.join(new.select(*KEY), KEY, "left_anti").unionByName(new)
+    lines = landed.join(new.select(*LINE_KEY), LINE_KEY, "left_anti").unionByName(new)
     lines.repartition("src_file", F.col("src_line") % WRITERS_PER_FILE).write.mode("overwrite").partitionBy(
         "src_file").parquet(f"{landing_path}/step={step}")
     records.coalesce(1).write.mode("append").parquet(log_path)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seawake.schema import RAW_COLUMNS
 from seawake.sources import landing
-from seawake.sources.reports import read_table
+from seawake.sources.reports import distinct_lines, read_table
 
 
 def lines(df):
@@ -49,3 +49,11 @@ def test_a_second_delivery_replaces_and_adds_lines(spark, sf001, scratch):
     landing.ingest_new_files(spark, feed.where("delivery_no = 1"), first, *paths)
     result = landing.ingest_new_files(spark, feed, second, *paths)
     assert lines(result) == lines(first.where("src_line <= 10").union(second))
+
+
+def test_lines_are_not_sorted_before_their_copies_meet(spark, sf001):
+    raw = read_table(spark, sf001, "ais_reports")
+    once = distinct_lines(raw)
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Aggregate" not in plan[plan.rindex("Exchange"):]
+    assert lines(once) == lines(raw.dropDuplicates(["src_file", "src_line"])) != lines(raw)
