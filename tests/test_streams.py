@@ -7,7 +7,7 @@ import os
 import pytest
 from builders import at, raw_table, report
 
-from seawake.streaming.reports import TABLE_SCHEMAS, StreamTables, process_batch, read_table
+from seawake.streaming.reports import TABLE_SCHEMAS, StreamTables, process_batch, read_table, unseen_lines
 
 A, B = 219000001, 219000002
 
@@ -65,3 +65,11 @@ def test_each_batch_keeps_one_folder_a_day(spark, tables):
     for name in ("clean_pings", "minute_traffic"):
         assert len([f for f in os.listdir(f"{tables.path(name)}/batch=0") if "=" in f]) == 1
     assert len(rows(spark, tables, "minute_traffic")) == 3
+
+
+def test_stored_lines_are_not_broadcast(spark, scratch):
+    lines = raw_table(spark, [report(A, at(i), 55.2, 14.2, src_line=i + 2) for i in range(4)])
+    lines.where("src_line < 4").write.parquet(f"{scratch}/earlier")
+    new = unseen_lines(lines.union(lines), spark.read.parquet(f"{scratch}/earlier"))
+    assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
+    assert sorted(row.src_line for row in new.collect()) == [4, 5]
