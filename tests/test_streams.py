@@ -7,6 +7,7 @@ import os
 import pytest
 from builders import at, raw_table, report
 
+from seawake.operators.encounters import find_encounters
 from seawake.streaming.reports import TABLE_SCHEMAS, StreamTables, process_batch, read_table, unseen_lines
 
 A, B = 219000001, 219000002
@@ -73,3 +74,10 @@ def test_stored_lines_are_not_broadcast(spark, scratch):
     new = unseen_lines(lines.union(lines), spark.read.parquet(f"{scratch}/earlier"))
     assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
     assert sorted(row.src_line for row in new.collect()) == [4, 5]
+
+
+def test_stored_pings_are_not_broadcast_to_find_pairs(spark, tables):
+    process_batch(spark, raw_table(spark, [report(m, at(0), 55.2, 14.2, cog=90.0 * (m - A)) for m in (A, B)]), tables, 0)
+    found = find_encounters(spark.read.parquet(tables.path("clean_pings")))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 1
