@@ -83,6 +83,18 @@ def test_stored_pings_are_not_broadcast_to_find_pairs(spark, tables):
     assert found.count() == 1
 
 
+def test_a_late_report_adds_only_its_own_encounters(spark, tables):
+    late_ship = 219000003
+    ships = {A: 14.2, B: 14.202, late_ship: 14.204}
+    met = [report(m, at(0), 55.2, lon, cog=90.0 * (m - A), src_line=m - A + 2) for m, lon in ships.items()]
+    process_batch(spark, raw_table(spark, met[:2]), tables, 0)
+    process_batch(spark, raw_table(spark, met[2:]), tables, 1)
+    added = spark.read.parquet(tables.path("encounters")).where("batch = 1").select("mmsi_1", "mmsi_2")
+    assert sorted(map(tuple, added.collect())) == [(A, late_ship), (B, late_ship)]
+    found = read_table(spark, tables, "encounters").select("mmsi_1", "mmsi_2").collect()
+    assert sorted(map(tuple, found)) == [(A, B), (A, late_ship), (B, late_ship)]
+
+
 def test_pings_meet_their_neighbours_with_few_copies(spark):
     pings = spark.range(900).selectExpr(
         "200000000 + id AS mmsi", "timestamp_seconds(1639000000) AS ts", "54.9 + 0.0061 * (id div 30) AS lat",
